@@ -36,7 +36,16 @@ def _field(i: int) -> Column:
 
 
 def fail_when(df: DataFrame, bad: Column, message: Column) -> DataFrame:
-    """Keep every row, but fail the query on the first row where ``bad`` holds."""
+    """Keep every row, but fail the query on the first row where ``bad`` holds.
+
+    When the rows are data lines that still carry ``_first_line`` (the number
+    of the dropped first line of their file), the check also requires
+    ``line_no > _first_line``.  That ties it to the join which dropped the
+    first lines, so the optimizer cannot move it below the join, where it
+    would see header lines.
+    """
+    if "_first_line" in df.columns:
+        bad = (F.col("line_no") > F.col("_first_line")) & bad
     return df.filter(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
 
 
@@ -72,16 +81,20 @@ def classify_lines(delimited: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> Data
     Adds the typed columns and ``reason``: null for a valid line, else
     ``field_count``, ``bad_feature`` or ``bad_label``, checked in that order.
     The typed values are meaningful only where ``reason`` is null.  All other
-    input columns are kept.  Each cell is matched once; the checks refer to
-    the parsed value, so a filter on ``reason`` stays small when the
-    optimizer moves it towards the scan.
+    input columns are kept.
+
+    The cells are parsed inside a generator (``inline`` of a one-element
+    array), whose output a filter cannot be pushed below.  So every line is
+    split and matched exactly once, and filters on ``reason`` (skipping or
+    failing on bad lines) test the parsed values instead of re-parsing the
+    text for each reference.
     """
     base = delimited.columns
-    counted = F.col("n_fields") == spec.n_fields
-    parsed = delimited.select(
-        *base,
+    cells = F.struct(
         *[number_value(_field(i)).alias(name) for i, name in enumerate(spec.features)],
         number_value(_field(len(spec.features))).alias("_grade"))
+    parsed = delimited.select(*base, F.inline(F.array(cells)))
+    counted = F.col("n_fields") == spec.n_fields
     features_ok = F.lit(True)
     for name in spec.features:
         features_ok = features_ok & F.coalesce(finite(F.col(name)), F.lit(False))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforest.operators.assemble import feature_vectors, features_present
-from tabforest.session import work_location
+from tabforest.session import checkpoint_root, work_location
 from tabforest.spec import FEATURES
 
 TREE_CLASS = "org.apache.spark.ml.classification.DecisionTreeClassificationModel"
@@ -40,20 +40,24 @@ def forest_nodes(nodes: DataFrame, model_id: int) -> DataFrame:
             .dropDuplicates(["tree_id", "node"]))
 
 
-def summarize_models(models: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One row per saved forest: its shape and whether it can be loaded.
-
-    ``num_trees`` counts the trees present in ``nodes``; ``num_classes`` is
-    the length of the class counts; ``total_nodes`` counts distinct nodes;
-    ``depth`` is the most edges from a root to a leaf.  A forest is loadable
-    when all the trees its metadata names are present and every child a node
-    names exists in its tree.
-    """
-    distinct = nodes.select("model_id", "tree_id", "node").dropDuplicates(["model_id", "tree_id", "node"])
-    flat = distinct.select("model_id", "tree_id", F.col("node.id").alias("id"),
+def _flat_nodes(nodes: DataFrame) -> DataFrame:
+    distinct = nodes.select("model_id", "tree_id", "node").dropDuplicates(
+        ["model_id", "tree_id", "node"])
+    return distinct.select("model_id", "tree_id", F.col("node.id").alias("id"),
                            F.col("node.leftChild").alias("left"),
                            F.col("node.rightChild").alias("right"),
                            F.size("node.impurityStats").alias("n_stats"))
+
+
+def forest_checks(models: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One row per saved forest: its shape without depth, and whether it can be loaded.
+
+    ``num_trees`` counts the trees present in ``nodes``; ``num_classes`` is
+    the length of the class counts; ``total_nodes`` counts distinct nodes.  A
+    forest is loadable when all the trees its metadata names are present and
+    every child a node names exists in its tree.
+    """
+    flat = _flat_nodes(nodes)
     per_model = flat.groupBy("model_id").agg(
         F.countDistinct("tree_id").cast("int").alias("trees_present"),
         F.max("n_stats").cast("int").alias("num_classes"),
@@ -63,42 +67,49 @@ def summarize_models(models: DataFrame, nodes: DataFrame) -> DataFrame:
                 .filter(F.col("id") >= 0))
     dangling = (children.join(ids, ["model_id", "tree_id", "id"], "left_anti")
                 .groupBy("model_id").agg(F.count(F.lit(1)).alias("n_dangling")))
-    depth = node_depths(flat).groupBy("model_id").agg(F.max("depth").cast("int").alias("depth"))
+    present = F.coalesce("trees_present", F.lit(0))
     return (models.select("model_id", "uri", F.col("num_trees").alias("declared_trees"),
                           "num_features")
             .join(per_model, "model_id", "left")
             .join(dangling, "model_id", "left")
-            .join(depth, "model_id", "left")
-            .select("model_id", "uri",
-                    F.coalesce("trees_present", F.lit(0)).cast("int").alias("num_trees"),
-                    F.col("num_features").cast("int"),
-                    "num_classes",
+            .select("model_id", "uri", present.cast("int").alias("num_trees"),
+                    F.col("num_features").cast("int"), "num_classes",
                     F.coalesce("total_nodes", F.lit(0)).cast("bigint").alias("total_nodes"),
-                    "depth",
-                    ((F.coalesce("trees_present", F.lit(0)) == F.col("declared_trees"))
-                     & (F.col("declared_trees") > 0)
+                    ((present == F.col("declared_trees")) & (F.col("declared_trees") > 0)
                      & (F.coalesce("n_dangling", F.lit(0)) == 0)).alias("loadable")))
 
 
+def summarize_models(models: DataFrame, nodes: DataFrame) -> DataFrame:
+    """:func:`forest_checks` plus ``depth``, the most edges from a root to a leaf."""
+    depth = (node_depths(_flat_nodes(nodes)).groupBy("model_id")
+             .agg(F.max("depth").cast("int").alias("depth")))
+    return (forest_checks(models, nodes).join(depth, "model_id", "left")
+            .select("model_id", "uri", "num_trees", "num_features", "num_classes",
+                    "total_nodes", "depth", "loadable"))
+
+
 def node_depths(flat: DataFrame, max_levels: int = 64) -> DataFrame:
     """Depth (edges from the root) of every node reachable from node 0.
 
-    Walks the trees one level at a time with joins; each level is one join of
-    the current frontier with the child links, so the loop runs once per
-    level of the deepest tree, never once per row.
+    Walks the trees one level at a time: each level is one join of the
+    current frontier with the child links, checkpointed so the next level
+    starts from it.  The loop runs once per level of the deepest tree, never
+    once per row; the node table is small, bounded by trees times nodes.
     """
-    links = flat.select("model_id", "tree_id", "id", "left", "right")
-    edges = (links.select("model_id", "tree_id", F.col("id").alias("parent"),
-                          F.explode(F.array("left", "right")).alias("id"))
-             .filter(F.col("id") >= 0))
-    frontier = (links.filter(F.col("id") == 0)
-                .select("model_id", "tree_id", "id", F.lit(0).alias("depth")))
+    checkpoint_root(flat.sparkSession)
+    edges = (flat.select("model_id", "tree_id", F.col("id").alias("parent"),
+                         F.explode(F.array("left", "right")).alias("id"))
+             .filter(F.col("id") >= 0)).checkpoint(eager=True)
+    frontier = (flat.filter(F.col("id") == 0)
+                .select("model_id", "tree_id", "id", F.lit(0).alias("depth"))
+                .checkpoint(eager=True))
     levels = [frontier]
     for level in range(1, max_levels + 1):
         frontier = (frontier.select("model_id", "tree_id", F.col("id").alias("parent"))
                     .join(edges, ["model_id", "tree_id", "parent"])
-                    .select("model_id", "tree_id", "id", F.lit(level).alias("depth")))
-        if frontier.limit(1).count() == 0:
+                    .select("model_id", "tree_id", "id", F.lit(level).alias("depth"))
+                    .checkpoint(eager=True))
+        if frontier.isEmpty():
             break
         levels.append(frontier)
     out = levels[0]
@@ -113,8 +124,8 @@ def write_forest(models: DataFrame, nodes: DataFrame, model_id: int, uri: str) -
     Fails, writing nothing, when the forest cannot be loaded (missing trees or
     dangling children).  An existing directory at ``uri`` is replaced.
     """
-    summary = summarize_models(models.filter(F.col("model_id") == F.lit(model_id)),
-                               nodes.filter(F.col("model_id") == F.lit(model_id))).collect()
+    summary = forest_checks(models.filter(F.col("model_id") == F.lit(model_id)),
+                            nodes.filter(F.col("model_id") == F.lit(model_id))).collect()
     if not summary:
         raise ForestUnavailable(f"no saved forest has model_id {model_id}")
     info = summary[0]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tabforest.operators.assemble import assemble_features as pack_features
 from tabforest.operators.forest import (
+    forest_checks,
     load_forest,
     predict,
     predicted_grades,
@@ -149,7 +150,7 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy of every loadable forest on the validation rows, best one flagged."""
     t = LabTables(spark, root)
     loadable = [r["model_id"] for r in
-                summarize_models(t.models, t.nodes).filter("loadable").select("model_id")
+                forest_checks(t.models, t.nodes).filter("loadable").select("model_id")
                 .orderBy("model_id").collect()]
     valid = labelled(t.samples, "validation").persist(StorageLevel.MEMORY_AND_DISK)
     scored = None
@@ -267,5 +268,13 @@ def oversample(spark: SparkSession, root: str, fraction: float = 0.4,
 
 
 def assemble_features(spark: SparkSession, root: str, on_invalid: str = "error") -> DataFrame:
-    """The store's features packed into one ordered array per row."""
+    """The store's features packed into one ordered array per row.
+
+    With ``"error"`` a row with a null or NaN feature fails the query.
+    """
     return pack_features(LabTables(spark, root).samples, on_invalid)
+
+
+def assemble_features_skip(spark: SparkSession, root: str) -> DataFrame:
+    """The features of every store row without a null or NaN feature, as one array."""
+    return assemble_features(spark, root, "skip")

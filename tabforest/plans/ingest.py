@@ -36,7 +36,7 @@ def delimited(lines: DataFrame, files: DataFrame | None = None,
 
 def read_delimited(spark: SparkSession, root: str) -> DataFrame:
     """Every data line of every landed file as its unchanged text fields."""
-    return split_lines(LabTables(spark, root).lines)
+    return split_lines(LabTables(spark, root).lines).drop("_first_line")
 
 
 def read_object_uri(spark: SparkSession, root: str, uri: str | None = None) -> DataFrame:
@@ -44,7 +44,7 @@ def read_object_uri(spark: SparkSession, root: str, uri: str | None = None) -> D
     t = LabTables(spark, root)
     if uri is None:
         uri = t.files.orderBy("file_id").select("path").first()["path"]
-    return read_object(t.files, t.lines, uri)
+    return read_object(t.files, t.lines, uri).drop("_first_line")
 
 
 def select_input_files(spark: SparkSession, root: str, kind: str | None = None) -> DataFrame:
@@ -52,9 +52,18 @@ def select_input_files(spark: SparkSession, root: str, kind: str | None = None)
     return choose_files(LabTables(spark, root).files, kind)
 
 
-def bind_columns(spark: SparkSession, root: str, on_invalid: str = "skip") -> DataFrame:
-    """The fields of every data line named by position."""
-    return bind_fields(split_lines(LabTables(spark, root).lines), on_invalid)
+def bind_columns(spark: SparkSession, root: str, on_invalid: str = "error") -> DataFrame:
+    """The fields of every data line named by position.
+
+    With ``"error"`` a line with another field count fails the query.
+    """
+    return bind_fields(split_lines(LabTables(spark, root).lines), on_invalid) \
+        .drop("_first_line")
+
+
+def bind_columns_skip(spark: SparkSession, root: str) -> DataFrame:
+    """The fields of every twelve-field data line named by position; others left out."""
+    return bind_columns(spark, root, "skip")
 
 
 def coerce_numeric_skip(spark: SparkSession, root: str) -> DataFrame:

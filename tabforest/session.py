@@ -8,6 +8,7 @@ executor sees them and they outlive a lost executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +19,25 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; an error when none is set."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder of the session.
+
+    A session in local mode without one gets a fresh temporary folder, as
+    every task then runs on this machine.  On a cluster an unset
+    ``spark.checkpoint.dir`` is an error: a machine-local folder would not be
+    seen by the executors nor survive their loss.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tabforest-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor "
-            "can reach, or pass explicit locations"
+            "can reach"
         )
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -46,3 +57,15 @@ def broadcast_if_small(df: DataFrame, bound: DataFrame | None = None,
     """
     n = (bound if bound is not None else df).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least the session's parallelism before heavy per-row work.
+
+    A source with fewer partitions than that (a small file written as one
+    row group, say) is round-robin repartitioned, which balances rows
+    whatever their keys; a source that already has enough partitions, as
+    any large table does, is left as it is, with no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

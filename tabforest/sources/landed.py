@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabforest.functions.cells import split_fields, strip_one_cr
-from tabforest.session import broadcast_if_small
+from tabforest.session import broadcast_if_small, spread
 from tabforest.spec import DEFAULT_SPEC, TableSpec
 
 CSV_SUFFIX = ".csv"
@@ -80,19 +80,26 @@ def data_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     Drops the first line of each file, removes one trailing CR from the rest
     and ignores lines that are then empty.  ``files``, when given, restricts
     the lines to those files and carries their other columns along.  Output:
-    ``file_id``, ``line_no``, ``text`` and the carried columns.
+    ``file_id``, ``line_no``, ``text``, the carried columns and
+    ``_first_line``, the dropped line's number, which checks that must see
+    only data lines refer to (see :func:`tabforest.operators.coerce.fail_when`).
     """
     first = lines.groupBy("file_id").agg(F.min("line_no").alias("_first_line"))
     if files is not None:
         first = broadcast_if_small(first.join(files, "file_id"), bound=files)
     carried = [c for c in first.columns if c not in ("file_id", "_first_line")]
-    return (lines.join(first, "file_id")
+    return (spread(lines).join(first, "file_id")
             .filter(F.col("line_no") > F.col("_first_line"))
             .select("file_id", "line_no", strip_one_cr(F.col("text")).alias("text"),
-                    *carried)
+                    *carried, "_first_line")
             .filter(F.col("text") != F.lit("")))
 
 
+def drop_helpers(df: DataFrame) -> DataFrame:
+    """Remove the bookkeeping columns :func:`data_lines` carries."""
+    return df.drop("_first_line")
+
+
 def with_fields(data: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> DataFrame:
     """Add ``fields`` (the text split at every delimiter) and ``n_fields``."""
     fields = split_fields(F.col("text"), spec.delimiter)
@@ -108,7 +115,7 @@ def read_delimited(lines: DataFrame, files: DataFrame | None = None,
     ``n_fields`` and ``fields``; no trimming, no unquoting, empty fields kept.
     """
     return (with_fields(data_lines(lines, files), spec)
-            .select("file_id", "line_no", "n_fields", "fields"))
+            .select("file_id", "line_no", "n_fields", "fields", "_first_line"))
 
 
 def read_object_uri(files: DataFrame, lines: DataFrame, uri: str,
