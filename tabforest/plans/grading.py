@@ -32,9 +32,10 @@ from tabforest.operators.sampling import holdout_split as split_by_hash
 from tabforest.operators.sampling import oversample as enlarge
 from tabforest.operators.sampling import preview as first_rows
 from tabforest.operators.sampling import sample_exact as exact_sample
+from tabforest.plans.ingest import _profile_sql
 from tabforest.plans.tables import LabTables
 from tabforest.session import checkpoint_root, work_location
-from tabforest.spec import COLUMNS, LABEL
+from tabforest.spec import COLUMNS, FEATURES, LABEL
 
 PUBLISHED_MODEL = 101
 PREDICTION_COLUMNS = ("sample_id", "quality", "raw_prediction", "probability", "prediction")
@@ -278,3 +279,157 @@ def assemble_features(spark: SparkSession, root: str, on_invalid: str = "error")
 def assemble_features_skip(spark: SparkSession, root: str) -> DataFrame:
     """The features of every store row without a null or NaN feature, as one array."""
     return assemble_features(spark, root, "skip")
+
+
+# Reference SQL (DuckDB, over the tables as views of the same names).  The
+# forest is walked with a recursive query: every row starts at node 0 of each
+# tree and moves left when feature <= threshold; leaves vote their class
+# counts divided by their sum, summed over trees in tree order.
+_FEATURE_LIST = "[" + ", ".join(FEATURES) + "]"
+_PRESENT = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in FEATURES)
+
+
+def forest_walk_sql(rows: str, models: str = str(PUBLISHED_MODEL)) -> str:
+    """CTEs ending in ``scored``: the rows of CTE ``rows`` (with ``x``, the feature
+    list, and a unique ``rid``) scored by each forest whose id is in ``models``
+    (a SQL list or subquery), with ``model_id``, ``raw_prediction``,
+    ``probability`` and ``prediction``."""
+    return f"""
+nodes AS (
+    SELECT DISTINCT model_id, tree_id, node.id AS id, node.leftChild AS l,
+           node.rightChild AS r, node.split.featureIndex AS f,
+           node.split.leftCategoriesOrThreshold[1] AS thr, node.impurityStats AS stats
+    FROM forest_nodes WHERE model_id IN ({models})),
+walk AS (
+    SELECT s.rid, t.model_id, t.tree_id, 0 AS id
+    FROM {rows} s CROSS JOIN (SELECT DISTINCT model_id, tree_id FROM nodes) t
+    UNION ALL
+    SELECT w.rid, w.model_id, w.tree_id, CASE WHEN s.x[n.f + 1] <= n.thr THEN n.l ELSE n.r END
+    FROM walk w
+    JOIN nodes n ON n.model_id = w.model_id AND n.tree_id = w.tree_id AND n.id = w.id
+    JOIN {rows} s ON s.rid = w.rid
+    WHERE n.l >= 0),
+leaf_votes AS (
+    SELECT w.rid, w.model_id, w.tree_id, u.i, n.stats[u.i + 1] / list_sum(n.stats) AS v
+    FROM walk w
+    JOIN nodes n ON n.model_id = w.model_id AND n.tree_id = w.tree_id AND n.id = w.id
+    CROSS JOIN range(9) AS u(i)
+    WHERE n.l < 0),
+summed AS (SELECT rid, model_id, i, sum(v ORDER BY tree_id) AS v
+           FROM leaf_votes GROUP BY rid, model_id, i),
+raw AS (SELECT rid, model_id, list(v ORDER BY i) AS raw_prediction
+        FROM summed GROUP BY rid, model_id),
+scored AS (
+    SELECT s.*, raw.model_id, raw.raw_prediction,
+           list_transform(raw.raw_prediction, lambda v: v / list_sum(raw.raw_prediction))
+               AS probability,
+           CAST(list_position(raw.raw_prediction, list_max(raw.raw_prediction)) - 1 AS DOUBLE)
+               AS prediction
+    FROM raw JOIN {rows} s ON s.rid = raw.rid)"""
+
+
+# Forests whose declared trees are all present and whose children all exist.
+LOADABLE_MODELS_SQL = """
+SELECT m.model_id FROM forest_models m
+WHERE m.num_trees = (SELECT count(DISTINCT tree_id) FROM forest_nodes n WHERE n.model_id = m.model_id)
+  AND NOT EXISTS (
+    SELECT 1 FROM forest_nodes c, unnest([c.node.leftChild, c.node.rightChild]) AS k(child)
+    WHERE c.model_id = m.model_id AND k.child >= 0 AND NOT EXISTS (
+        SELECT 1 FROM forest_nodes p
+        WHERE p.model_id = c.model_id AND p.tree_id = c.tree_id AND p.node.id = k.child))"""
+
+
+STORE_ROWS_SQL = f"""
+store_rows AS (
+    SELECT row_number() OVER () AS rid, *, {_FEATURE_LIST} AS x
+    FROM graded_samples WHERE {_PRESENT})"""
+
+PREDICT_FOREST_SQL = ("WITH RECURSIVE" + STORE_ROWS_SQL + "," + forest_walk_sql("store_rows") +
+                      "\nSELECT sample_id, quality, raw_prediction, probability, prediction "
+                      "FROM scored")
+
+_LABELLED = "scored WHERE quality IS NOT NULL"
+
+
+def _metrics_select(source: str, by: str = "") -> str:
+    key = f"{by}, " if by else ""
+    group = f" GROUP BY {by}" if by else ""
+    return (f"SELECT {key}count(*) AS n_rows, "
+            f"count(*) FILTER (WHERE CAST(quality AS DOUBLE) = prediction) AS n_correct, "
+            f"CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE CAST(quality AS DOUBLE) = "
+            f"prediction) / count(*) END AS accuracy, "
+            f"CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE CAST(quality AS DOUBLE) = "
+            f"prediction) / count(*) END AS micro_f1 FROM {source}{group}")
+
+
+_SCORED_STORE = "WITH RECURSIVE" + STORE_ROWS_SQL + "," + forest_walk_sql("store_rows")
+
+ACCURACY_SQL = (_SCORED_STORE + "\nSELECT n_rows, n_correct, accuracy FROM (" +
+                _metrics_select(_LABELLED) + ")")
+
+MICRO_F1_SQL = (_SCORED_STORE + "\nSELECT n_correct AS tp, n_rows - n_correct AS fp, "
+                "n_rows - n_correct AS fn, micro_f1 FROM (" + _metrics_select(_LABELLED) + ")")
+
+CONFUSION_COUNTS_SQL = (_SCORED_STORE + "\nSELECT quality, prediction, count(*) AS n_rows "
+                        "FROM " + _LABELLED + " GROUP BY quality, prediction")
+
+CLASS_ERROR_COUNTS_SQL = (_SCORED_STORE + """,
+pairs AS (SELECT quality AS q, CAST(prediction AS INTEGER) AS p FROM scored WHERE quality IS NOT NULL),
+terms AS (
+    SELECT q AS class, CASE WHEN q = p THEN 1 ELSE 0 END AS tp, 0 AS fp,
+           CASE WHEN q = p THEN 0 ELSE 1 END AS fn FROM pairs
+    UNION ALL
+    SELECT p AS class, 0 AS tp, CASE WHEN q = p THEN 0 ELSE 1 END AS fp, 0 AS fn FROM pairs)
+SELECT class, sum(tp) AS tp, sum(fp) AS fp, sum(fn) AS fn, sum(tp) + sum(fn) AS support
+FROM terms GROUP BY class""")
+
+ACCURACY_BY_DATASET_SQL = _SCORED_STORE + "\n" + _metrics_select(_LABELLED, "dataset")
+
+VALIDATE_ON_STORE_SQL = (_SCORED_STORE + "\n" +
+                         _metrics_select(_LABELLED + " AND dataset = 'validation'"))
+
+MAJORITY_BASELINE_SQL = """
+WITH top AS (
+    SELECT quality FROM graded_samples WHERE dataset = 'train' AND quality IS NOT NULL
+    GROUP BY quality ORDER BY count(*) DESC, quality LIMIT 1)
+SELECT (SELECT quality FROM top) AS majority_grade, count(*) AS n_rows,
+       count(*) FILTER (WHERE quality = (SELECT quality FROM top)) AS n_correct,
+       CASE WHEN count(*) > 0 THEN
+           count(*) FILTER (WHERE quality = (SELECT quality FROM top)) / count(*) END AS accuracy
+FROM graded_samples WHERE dataset = 'validation' AND quality IS NOT NULL"""
+
+GRADE_DISTRIBUTION_SQL = """
+SELECT quality, count(*) AS n_rows, count(*) / sum(count(*)) OVER () AS share
+FROM graded_samples GROUP BY quality"""
+
+HOLDOUT_SPLIT_SQL = """
+SELECT DISTINCT sample_id, substr(md5(concat('42:', CAST(sample_id AS VARCHAR))), 1, 2) < '33'
+    AS heldout
+FROM graded_samples"""
+
+PREVIEW_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY sample_id NULLS FIRST, loaded_at NULLS FIRST,
+       dataset NULLS FIRST, """ + ", ".join(f"{c} NULLS FIRST" for c in COLUMNS) + """) AS INTEGER)
+       AS position, *
+FROM graded_samples
+ORDER BY sample_id NULLS FIRST, loaded_at NULLS FIRST, dataset NULLS FIRST, """ + \
+    ", ".join(f"{c} NULLS FIRST" for c in COLUMNS) + "\nLIMIT 20"
+
+COLUMN_INFO_SQL = """
+SELECT column_name AS "column", CAST(position AS INTEGER) AS position, data_type, non_null,
+       n_rows FROM (
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {i + 1} AS position, '{t}' AS data_type, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL{' AND NOT isnan(' + c + ')' if t == 'double' else ''})"
+    f" AS non_null, count(*) AS n_rows FROM graded_samples"
+    for i, (c, t) in enumerate(
+        [("sample_id", "bigint"), ("dataset", "string")] + [(f, "double") for f in FEATURES] +
+        [("quality", "int"), ("loaded_at", "timestamp")])) + "\n) ORDER BY position"
+
+DESCRIBE_PROFILE_SQL = _profile_sql("graded_samples")
+
+COMPARE_MODELS_SQL = ("WITH RECURSIVE" + STORE_ROWS_SQL + "," +
+                      forest_walk_sql("store_rows", LOADABLE_MODELS_SQL) + ",\nmetrics AS (" +
+                      _metrics_select(_LABELLED + " AND dataset = 'validation'", "model_id") +
+                      ")\nSELECT *, row_number() OVER (ORDER BY accuracy DESC, model_id) = 1 "
+                      "AS best FROM metrics")

@@ -131,3 +131,91 @@ def describe_landed_rows(spark: SparkSession, root: str, kind: str = "train") ->
     """Exact numeric profile of the typed rows of landed '.csv' files of one kind."""
     t = LabTables(spark, root)
     return describe(typed_landed(t, "skip", kind), COLUMNS)
+
+
+# Reference SQL (DuckDB, over the tables as views of the same names) stating
+# what the landed-file queries return.  Cell i of a line is a number when the
+# whole cell, spaces and tabs around it allowed, matches NUMBER_TEXT.
+NUMBER_TEXT = r"^[ \t]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[ \t]*$"
+
+
+def _cell_sql(i: int) -> str:
+    return f"TRY_CAST(regexp_extract(fields[{i}], '{NUMBER_TEXT}', 1) AS DOUBLE)"
+
+
+DATA_LINES_SQL = """
+first_lines AS (SELECT file_id, min(line_no) AS first_line FROM file_lines GROUP BY file_id),
+data_lines AS (
+    SELECT l.file_id, l.line_no, regexp_replace(l.text, '\\r$', '') AS text
+    FROM file_lines l JOIN first_lines f ON l.file_id = f.file_id AND l.line_no > f.first_line),
+delimited AS (
+    SELECT file_id, line_no, text, string_split(text, ';') AS fields,
+           CAST(len(string_split(text, ';')) AS INTEGER) AS n_fields
+    FROM data_lines WHERE text <> '')"""
+
+CLASSIFIED_LINES_SQL = DATA_LINES_SQL + """,
+parsed AS (
+    SELECT file_id, line_no, text, fields, n_fields,
+""" + ",\n".join(f"           {_cell_sql(i + 1)} AS {c}" for i, c in enumerate(COLUMNS[:-1])) + f""",
+           {_cell_sql(len(COLUMNS))} AS grade
+    FROM delimited),
+classified AS (
+    SELECT *,
+           CASE WHEN n_fields <> {len(COLUMNS)} THEN 'field_count'
+                WHEN NOT (""" + " AND ".join(f"coalesce(isfinite({c}), false)" for c in COLUMNS[:-1]) + """) THEN 'bad_feature'
+                WHEN NOT coalesce(grade = floor(grade) AND grade BETWEEN 0 AND 99, false) THEN 'bad_label'
+           END AS reason,
+           CAST(grade AS INTEGER) AS quality
+    FROM parsed)"""
+
+TYPED_SELECT = "file_id, line_no, " + ", ".join(COLUMNS)
+
+READ_DELIMITED_SQL = ("WITH" + DATA_LINES_SQL +
+                      "\nSELECT file_id, line_no, n_fields, fields FROM delimited")
+
+READ_OBJECT_URI_SQL = ("WITH" + DATA_LINES_SQL + """,
+target AS (SELECT path FROM lab_files ORDER BY file_id LIMIT 1),
+latest AS (SELECT f.file_id FROM lab_files f JOIN target t ON f.path = t.path
+           ORDER BY f.arrived_at DESC, f.file_id DESC LIMIT 1)
+SELECT file_id, line_no, n_fields, fields FROM delimited WHERE file_id IN (SELECT file_id FROM latest)""")
+
+SELECT_INPUT_FILES_SQL = """
+SELECT file_id, path, kind, arrived_at FROM lab_files WHERE ends_with(path, '.csv')"""
+
+BIND_COLUMNS_SQL = ("WITH" + DATA_LINES_SQL + "\nSELECT file_id, line_no, " +
+                    ", ".join(f"fields[{i + 1}] AS {c}" for i, c in enumerate(COLUMNS)) +
+                    f"\nFROM delimited WHERE n_fields = {len(COLUMNS)}")
+
+COERCE_NUMERIC_SKIP_SQL = ("WITH" + CLASSIFIED_LINES_SQL +
+                           f"\nSELECT {TYPED_SELECT} FROM classified WHERE reason IS NULL")
+
+QUARANTINE_BAD_LINES_SQL = ("WITH" + CLASSIFIED_LINES_SQL +
+                            "\nSELECT file_id, line_no, text, reason FROM classified "
+                            "WHERE reason IS NOT NULL")
+
+LOAD_TYPED_SAMPLES_SQL = ("WITH" + CLASSIFIED_LINES_SQL +
+                          "\nSELECT c.file_id, c.line_no, f.kind, f.arrived_at, " +
+                          ", ".join(f"c.{col}" for col in COLUMNS) +
+                          "\nFROM classified c JOIN lab_files f ON c.file_id = f.file_id"
+                          "\nWHERE c.reason IS NULL AND ends_with(f.path, '.csv')")
+
+
+def _profile_sql(source: str) -> str:
+    """Exact profile of the typed columns of ``source``, one row per column."""
+    parts = []
+    for i, c in enumerate(COLUMNS):
+        v = f"CAST({c} AS DOUBLE)"
+        parts.append(
+            f"SELECT {i} AS pos, '{c}' AS \"column\", count(v) AS \"count\", avg(v) AS mean, "
+            f"stddev_samp(v) AS std, min(v) AS min, quantile_cont(v, 0.25) AS q25, "
+            f"quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max "
+            f"FROM (SELECT {v} AS v FROM {source}) WHERE v IS NOT NULL AND NOT isnan(v)")
+    return ("SELECT \"column\", \"count\", mean, std, min, q25, q50, q75, max FROM (\n" +
+            "\nUNION ALL\n".join(parts) + "\n) ORDER BY pos")
+
+
+DESCRIBE_LANDED_ROWS_SQL = ("WITH" + CLASSIFIED_LINES_SQL + """,
+chosen AS (
+    SELECT c.* FROM classified c JOIN lab_files f ON c.file_id = f.file_id
+    WHERE c.reason IS NULL AND f.kind = 'train' AND ends_with(f.path, '.csv'))
+""" + _profile_sql("chosen"))
