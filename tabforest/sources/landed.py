@@ -84,11 +84,16 @@ def data_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     ``_first_line``, the dropped line's number, which checks that must see
     only data lines refer to (see :func:`tabforest.operators.coerce.fail_when`).
     """
+    lines = spread(lines)
+    if files is not None:
+        # Only the chosen files' lines are aggregated and parsed: a semi-join
+        # with the file ids, a map-side filter when the list is proven small.
+        lines = lines.join(broadcast_if_small(files.select("file_id")), "file_id", "left_semi")
     first = lines.groupBy("file_id").agg(F.min("line_no").alias("_first_line"))
     if files is not None:
         first = broadcast_if_small(first.join(files, "file_id"), bound=files)
     carried = [c for c in first.columns if c not in ("file_id", "_first_line")]
-    return (spread(lines).join(first, "file_id")
+    return (lines.join(first, "file_id")
             .filter(F.col("line_no") > F.col("_first_line"))
             .select("file_id", "line_no", strip_one_cr(F.col("text")).alias("text"),
                     *carried, "_first_line")
