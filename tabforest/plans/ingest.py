@@ -87,6 +87,18 @@ def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     return quarantine_lines(delimited(LabTables(spark, root).lines))
 
 
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per file and reason: how many data lines were quarantined, and the first one.
+
+    The feedback a delivering lab needs to fix its files: one row per
+    ``(file_id, reason)`` that occurs, from a partial aggregate of the
+    quarantine, so no file's bad lines are gathered in one place.
+    """
+    bad = quarantine_lines(delimited(LabTables(spark, root).lines))
+    return (bad.groupBy("file_id", "reason")
+            .agg(F.count(F.lit(1)).alias("n_lines"), F.min("line_no").alias("first_line_no")))
+
+
 def typed_landed(t: LabTables, on_invalid: str = "skip", kind: str | None = None,
                  spec: TableSpec = DEFAULT_SPEC, require: bool = False) -> DataFrame:
     """Typed data lines of the '.csv' files, with each file's kind and arrival."""
@@ -219,3 +231,8 @@ chosen AS (
     SELECT c.* FROM classified c JOIN lab_files f ON c.file_id = f.file_id
     WHERE c.reason IS NULL AND f.kind = 'train' AND ends_with(f.path, '.csv'))
 """ + _profile_sql("chosen"))
+
+QUARANTINE_SUMMARY_SQL = ("WITH" + CLASSIFIED_LINES_SQL +
+                          "\nSELECT file_id, reason, count(*) AS n_lines, "
+                          "min(line_no) AS first_line_no FROM classified "
+                          "WHERE reason IS NOT NULL GROUP BY file_id, reason")
