@@ -1,0 +1 @@
+"""DataFrame operators: typing, assembly, sampling, profiles, metrics and forests."""

@@ -140,12 +140,3 @@ def quarantine_lines(delimited: DataFrame, spec: TableSpec = DEFAULT_SPEC,
             else F.array_join("fields", spec.delimiter))
     return (classified.filter(F.col("reason").isNotNull())
             .select("file_id", "line_no", text.alias("text"), *keep, "reason"))
-
-
-def first_invalid_lines(delimited: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> DataFrame:
-    """Per file, the first invalid line and its reason (files with none are absent)."""
-    bad = classify_lines(delimited, spec).filter(F.col("reason").isNotNull())
-    first = (bad.groupBy("file_id")
-             .agg(F.min(F.struct("line_no", "reason")).alias("first")))
-    return first.select("file_id", F.col("first.line_no").alias("first_bad_line"),
-                        F.col("first.reason").alias("first_bad_reason"))

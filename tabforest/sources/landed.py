@@ -100,10 +100,6 @@ def data_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
             .filter(F.col("text") != F.lit("")))
 
 
-def drop_helpers(df: DataFrame) -> DataFrame:
-    """Remove the bookkeeping columns :func:`data_lines` carries."""
-    return df.drop("_first_line")
-
 
 def with_fields(data: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> DataFrame:
     """Add ``fields`` (the text split at every delimiter) and ``n_fields``."""
