@@ -46,19 +46,6 @@ def work_location(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tabforest-{name}-{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, bound: DataFrame | None = None,
-                       max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast when a row count proves it small.
-
-    ``bound`` is a cheaper table whose row count bounds that of ``df`` (for
-    instance the file list bounding a per-file aggregate); it defaults to
-    ``df`` itself.  Above the limit the join is left to the planner, where
-    adaptive execution splits skewed partitions.
-    """
-    n = (bound if bound is not None else df).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread rows over at least the session's parallelism before heavy per-row work.
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabforest.functions.cells import split_fields, strip_one_cr
-from tabforest.session import broadcast_if_small, spread
+from tabforest.session import DEFAULT_BROADCAST_ROWS, spread
 from tabforest.spec import DEFAULT_SPEC, TableSpec
 
 CSV_SUFFIX = ".csv"
@@ -85,13 +85,17 @@ def data_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     only data lines refer to (see :func:`tabforest.operators.coerce.fail_when`).
     """
     lines = spread(lines)
+    small = files is not None and files.count() <= DEFAULT_BROADCAST_ROWS
     if files is not None:
         # Only the chosen files' lines are aggregated and parsed: a semi-join
         # with the file ids, a map-side filter when the list is proven small.
-        lines = lines.join(broadcast_if_small(files.select("file_id")), "file_id", "left_semi")
+        ids = files.select("file_id")
+        lines = lines.join(F.broadcast(ids) if small else ids, "file_id", "left_semi")
     first = lines.groupBy("file_id").agg(F.min("line_no").alias("_first_line"))
     if files is not None:
-        first = broadcast_if_small(first.join(files, "file_id"), bound=files)
+        # One row per chosen file at most, so the file count bounds it too.
+        first = first.join(files, "file_id")
+        first = F.broadcast(first) if small else first
     carried = [c for c in first.columns if c not in ("file_id", "_first_line")]
     return (lines.join(first, "file_id")
             .filter(F.col("line_no") > F.col("_first_line"))
