@@ -16,6 +16,7 @@ largest entry, the lowest on ties.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -156,11 +157,23 @@ def write_forest(models: DataFrame, nodes: DataFrame, model_id: int, uri: str) -
 
 
 def load_forest(uri: str) -> RandomForestClassificationModel:
-    """Load a saved random forest from any Hadoop URI."""
+    """Load a saved random forest from any Hadoop URI.
+
+    Takes a bare forest directory, or a saved pipeline whose last stage is
+    the forest (the pipeline's feature assembly is then done by
+    :func:`predict` itself).
+    """
     try:
         return RandomForestClassificationModel.load(uri)
-    except Exception as err:
-        raise ForestUnavailable(f"cannot load the forest at {uri!r}: {err}") from err
+    except Exception as forest_err:
+        try:
+            stages = PipelineModel.load(uri).stages
+        except Exception:
+            raise ForestUnavailable(
+                f"cannot load the forest at {uri!r}: {forest_err}") from forest_err
+        if not stages or not isinstance(stages[-1], RandomForestClassificationModel):
+            raise ForestUnavailable(f"the pipeline at {uri!r} does not end in a forest")
+        return stages[-1]
 
 
 _LOADED: dict[tuple, RandomForestClassificationModel] = {}

@@ -83,3 +83,20 @@ def test_dangling_child_is_not_loadable(spark):
     models = spark.createDataFrame(model_rows(7), MODELS)
     nodes = spark.createDataFrame(broken, NODES)
     assert forest_checks(models, nodes).first()["loadable"] is False
+
+
+def test_loads_a_saved_pipeline_too(spark, tables, scratch):
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.feature import VectorAssembler
+
+    models, nodes = tables
+    forest = load_forest(write_forest(models, nodes, 7, f"{scratch}/m7"))
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    PipelineModel(stages=[assembler, forest]).write().save(f"{scratch}/pipe")
+    again = load_forest(f"{scratch}/pipe")
+    samples = _samples(spark)
+    a = sorted(map(tuple, predict(forest, samples).select("sample_id", "prediction").collect()))
+    b = sorted(map(tuple, predict(again, samples).select("sample_id", "prediction").collect()))
+    assert a == b
+    with pytest.raises(ForestUnavailable):
+        load_forest(f"{scratch}/nothing-here")
