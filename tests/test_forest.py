@@ -23,6 +23,7 @@ def tables(spark):
 
 
 def _samples(spark):
+    # Made-up samples on both sides of every split, plus infinity, -1.0, null and NaN.
     rows = []
     for i, (alcohol, acidity) in enumerate([(9.0, 0.5), (9.0, 0.7), (11.5, 0.6), (11.5, 0.61),
                                            (13.0, 0.2), (13.0, 0.9), (10.95, 0.6),

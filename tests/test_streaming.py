@@ -18,6 +18,7 @@ from tabforest.streaming.samples import sample_arrivals, score_sample_stream
 from tests.conftest import T0, make_files, make_lines
 from tests.forests import MODELS, NODES, model_rows, stump_nodes
 
+# Made-up deliveries and lines for the stream tests.
 GOOD = "7.6;0.493;0.36;1.4;0.052;7;177;0.99836;3.26;0.75;9.8;5"
 HIGH = "7.6;0.493;0.36;1.4;0.052;7;177;0.99836;3.26;0.75;12.0;6"
 FILES = [(1, "s3a://b/one.csv", "test", T0.replace(day=1)),
