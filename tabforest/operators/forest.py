@@ -50,7 +50,7 @@ def _flat_nodes(nodes: DataFrame) -> DataFrame:
                            F.size("node.impurityStats").alias("n_stats"))
 
 
-def forest_checks(models: DataFrame, nodes: DataFrame) -> DataFrame:
+def forest_loadability(models: DataFrame, nodes: DataFrame) -> DataFrame:
     """One row per saved forest: its shape without depth, and whether it can be loaded.
 
     ``num_trees`` counts the trees present in ``nodes``; ``num_classes`` is
@@ -81,10 +81,10 @@ def forest_checks(models: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def summarize_models(models: DataFrame, nodes: DataFrame) -> DataFrame:
-    """:func:`forest_checks` plus ``depth``, the most edges from a root to a leaf."""
+    """:func:`forest_loadability` plus ``depth``, the most edges from a root to a leaf."""
     depth = (node_depths(_flat_nodes(nodes)).groupBy("model_id")
              .agg(F.max("depth").cast("int").alias("depth")))
-    return (forest_checks(models, nodes).join(depth, "model_id", "left")
+    return (forest_loadability(models, nodes).join(depth, "model_id", "left")
             .select("model_id", "uri", "num_trees", "num_features", "num_classes",
                     "total_nodes", "depth", "loadable"))
 
@@ -125,7 +125,7 @@ def write_forest(models: DataFrame, nodes: DataFrame, model_id: int, uri: str) -
     Fails, writing nothing, when the forest cannot be loaded (missing trees or
     dangling children).  An existing directory at ``uri`` is replaced.
     """
-    summary = forest_checks(models.filter(F.col("model_id") == F.lit(model_id)),
+    summary = forest_loadability(models.filter(F.col("model_id") == F.lit(model_id)),
                             nodes.filter(F.col("model_id") == F.lit(model_id))).collect()
     if not summary:
         raise ForestUnavailable(f"no saved forest has model_id {model_id}")

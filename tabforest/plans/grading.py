@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabforest.operators.assemble import assemble_features as pack_features
 from tabforest.operators.forest import (
-    forest_checks,
+    forest_loadability,
     load_forest,
     predict,
     predicted_grades,
@@ -150,7 +150,7 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy of every loadable forest on the validation rows, best one flagged."""
     t = LabTables(spark, root)
     loadable = [r["model_id"] for r in
-                forest_checks(t.models, t.nodes).filter("loadable").select("model_id")
+                forest_loadability(t.models, t.nodes).filter("loadable").select("model_id")
                 .orderBy("model_id").collect()]
     valid = labelled(t.samples, "validation")
     scored = None

@@ -4,7 +4,7 @@ import pytest
 
 from tabforest.operators.forest import (
     ForestUnavailable,
-    forest_checks,
+    forest_loadability,
     load_forest,
     predict,
     summarize_models,
@@ -70,7 +70,7 @@ def test_forest_without_trees_is_refused(spark, tables, scratch):
         write_forest(models, nodes, 9, f"{scratch}/m9")
 
 
-def test_summary_and_checks(spark, tables):
+def test_summary_and_loadability(spark, tables):
     models, nodes = tables
     rows = {r["model_id"]: r for r in summarize_models(models, nodes).collect()}
     assert (rows[7]["num_trees"], rows[7]["total_nodes"], rows[7]["depth"],
@@ -83,7 +83,7 @@ def test_dangling_child_is_not_loadable(spark):
     broken = [r for r in stump_nodes(7) if not (r[1] == 2 and r[2][0] == 2)]
     models = spark.createDataFrame(model_rows(7), MODELS)
     nodes = spark.createDataFrame(broken, NODES)
-    assert forest_checks(models, nodes).first()["loadable"] is False
+    assert forest_loadability(models, nodes).first()["loadable"] is False
 
 
 def test_loads_a_saved_pipeline_too(spark, tables, scratch):
