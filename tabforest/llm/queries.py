@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabforest.llm.jaccard import near_duplicates
+from tabforest.llm.leaks import find_leaks
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -14,3 +15,8 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Per document its class of near copies and how many documents it is linked with."""
     return near_duplicates(_table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """The benchmark items that each document contains."""
+    return find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
