@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabforest.llm.jaccard import near_duplicates
 from tabforest.llm.leaks import find_leaks
+from tabforest.llm.private import KINDS, find_private
+from tabforest.llm.toxicity import learn_toxicity, score_toxicity
+
+#: Rows that no model learns from, so that its results can be judged on them.
+HELD_OUT = "coalesce(crc32(cast(doc_id as string)) % 5 = 0, false)"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -20,3 +26,25 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """The benchmark items that each document contains."""
     return find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per document the probability that it is toxic, learned from the labels outside the held-out rows."""
+    docs = _table(spark, root, "documents")
+    labelled = docs.join(_table(spark, root, "labels"), "doc_id").where(f"not {HELD_OUT}")
+    scored = score_toxicity(docs.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "text"), learn_toxicity(labelled))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def private_data(spark: SparkSession, root: str) -> DataFrame:
+    """Per document how much personal data it holds as written, and where all of it stands.
+
+    ``base_sha256`` is the digest of the undisguised finds; ``spans`` lists all.
+    """
+    found = find_private(_table(spark, root, "documents"))
+    listed = "concat_ws(',', transform({}, s -> concat_ws(':', s.kind, s.start, s.end)))"
+    plain = "filter(found, s -> not s.disguised)"
+    return found.select(
+        "doc_id", *(F.expr(f"cast(size(filter({plain}, s -> s.kind = '{kind}')) as bigint)").alias(f"n_{kind}")
+                    for kind in KINDS),
+        F.sha2(F.expr(listed.format(plain)), 256).alias("base_sha256"), F.expr(listed.format("found")).alias("spans"))
