@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforest.llm.jaccard import near_duplicates
 from tabforest.llm.leaks import find_leaks
+from tabforest.llm.packing import pack, tokenized_pieces
 from tabforest.llm.private import KINDS, find_private
-from tabforest.llm.toxicity import learn_toxicity, score_toxicity
+from tabforest.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 
 #: Rows that no model learns from, so that its results can be judged on them.
 HELD_OUT = "coalesce(crc32(cast(doc_id as string)) % 5 = 0, false)"
@@ -31,11 +34,17 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Per document the probability that it is toxic, learned from the labels outside the held-out rows."""
     docs = _table(spark, root, "documents")
-    labelled = docs.join(_table(spark, root, "labels"), "doc_id").where(f"not {HELD_OUT}")
-    scored = score_toxicity(docs.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "text"), learn_toxicity(labelled))
+    model = toxicity_model(docs, _table(spark, root, "labels"))
+    scored = score_toxicity(docs.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "text"), model)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model learned from the labelled documents outside the held-out rows."""
+    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
+    return learn_toxicity(labelled.where(f"not {HELD_OUT}"))
+
+
 def private_data(spark: SparkSession, root: str) -> DataFrame:
     """Per document how much personal data it holds as written, and where all of it stands.
 
@@ -48,3 +57,17 @@ def private_data(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", *(F.expr(f"cast(size(filter({plain}, s -> s.kind = '{kind}')) as bigint)").alias(f"n_{kind}")
                     for kind in KINDS),
         F.sha2(F.expr(listed.format(plain)), 256).alias("base_sha256"), F.expr(listed.format("found")).alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each tokenized document stands in sequences of 2048 tokens."""
+    return packed(_table(spark, root, "documents"))
+
+
+def packed(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """The packed pieces of documents, with a checksum in place of their ids.
+
+    ``tokenizer_file`` defaults to ``word_bpe_49k.json`` in ``TOKENIZER_DIR``.
+    """
+    pieces = tokenized_pieces(docs, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
