@@ -31,7 +31,7 @@ HAS_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     threshold: float = 0.8, tolerance: float = 1e-4) -> DataFrame:
-    """One row per row of ``docs``: its id, its class and its number of links.
+    """One row per row of ``docs``: its id, its class, its number of links and a hash of its text.
 
     Two documents are linked when the sets of their five-word shingles (lower
     case, punctuation left out) have a Jaccard similarity of at least
@@ -79,9 +79,24 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "key", F.coalesce("lowest", "first_id").alias("class_id"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"))
     has_word = F.coalesce(F.col("text").rlike(HAS_WORD), F.lit(False))
-    return (rows.select("id", F.when(has_word, F.col("key")).alias("key")).join(classes, "key", "left")
+    return (rows.select("id", F.when(has_word, F.col("key")).alias("key"), F.col("key").alias("text_hash")).join(classes, "key", "left")
             .select(F.col("id").alias(id_column), F.coalesce("class_id", "id").alias("class_id"),
-                    F.coalesce("links", F.lit(0)).alias("links")))
+                    F.coalesce("links", F.lit(0)).alias("links"), "text_hash"))
+
+
+def one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options: float) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each class the row with the smallest id stays.
+
+    A repeated row stays once.  Rows are told apart by id and text, as an id
+    may stand for several texts.
+    """
+    found = near_duplicates(docs, id_column, text_column, **options).checkpoint()
+    own = F.col(id_column).eqNullSafe(F.col("class_id"))
+    repeated = found.groupBy(id_column, "text_hash").agg(F.count("*").alias("n"), F.bool_and(own).alias("stays"))
+    marked = repeated.where("n > 1 or not stays").select(F.col(id_column).alias("id_"), F.col("text_hash").alias("hash_"), "stays")
+    same = F.col(id_column).eqNullSafe(F.col("id_")) & (F.xxhash64(text_column) == F.col("hash_"))
+    once = docs.join(marked, same, "left_anti")
+    return once.union(docs.join(marked.where("stays"), same, "left_semi").dropDuplicates([id_column, text_column]))
 
 
 def _candidates(worded: DataFrame) -> DataFrame:

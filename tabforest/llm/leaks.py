@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,24 +49,44 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, ov
     one item, repeated documents each give their rows.  Returns the document
     id, the item id, ``score``, ``question_overlap`` and ``answer_overlap``.
     """
-    checkpoint_root(docs.sparkSession)
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    kind = docs.schema[id_column].dataType.simpleString()
+    found = [texts.mapInArrow(lambda batches, index=index: index.value.search(batches),
+                              f"{id_column} {kind}, {item_column} long, score double, question_overlap double, "
+                              "answer_overlap double")
+             for index in leak_indexes(benchmark, threshold, overlap, item_column, item_text, answer_column)]
+    return reduce(DataFrame.union, found)
+
+
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, overlap: float = 0.8,
+               text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` that contain no item of ``benchmark``, as ``find_leaks`` finds them."""
+    def clean(batches: Iterator[pa.RecordBatch], index: Broadcast) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            leaking = [index.value.leaking(part[text_column]) for part in slices(batch, text_column)]
+            yield batch.filter(pa.array(~np.concatenate(leaking))) if leaking else batch
+
+    for index in leak_indexes(benchmark, threshold, overlap):
+        docs = docs.mapInArrow(lambda batches, index=index: clean(batches, index), docs.schema)
+    return docs
+
+
+def leak_indexes(benchmark: DataFrame, threshold: float = 0.6, overlap: float = 0.8, item_column: str = "item_id",
+                 item_text: str = "text", answer_column: str | None = None) -> list[Broadcast]:
+    """Broadcast indexes that hold the whole benchmark between them, each of a bounded size."""
+    checkpoint_root(benchmark.sparkSession)
     answer = F.col(answer_column) if answer_column else F.lit(None).cast("string")
     items = (benchmark.select(F.col(item_column).cast("long").alias("item_id"), F.col(item_text).alias("text"),
                               answer.alias("answer")).distinct()
              .withColumn("item", F.xxhash64("item_id", "text", "answer")).checkpoint())
     postings = _postings(items).checkpoint()
     shards = max(1, -(-postings.count() // INDEX_POSTINGS))
-    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     found = []
     for shard in range(shards):
         mine = F.pmod("item", F.lit(shards)) == shard
         index = LeakIndex(postings.where(mine).toPandas(), items.where(mine).toPandas(), threshold, overlap)
-        shared = docs.sparkSession.sparkContext.broadcast(index)
-        found.append(texts.mapInArrow(
-            lambda batches, shared=shared: shared.value.search(batches),
-            f"{id_column} {docs.schema[id_column].dataType.simpleString()}, {item_column} long, score double, "
-            "question_overlap double, answer_overlap double"))
-    return reduce(DataFrame.union, found)
+        found.append(benchmark.sparkSession.sparkContext.broadcast(index))
+    return found
 
 
 def _postings(items: DataFrame) -> DataFrame:
@@ -135,16 +156,23 @@ class LeakIndex:
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                words = words_of(pc.utf8_lower(part["text"]), ALPHANUMERIC)
-                found = self._leaks(words) if self.segments and len(words.hashes) else []
-                if found:
+                if found := self._leaks(part["text"]):
                     at, *columns = zip(*found, strict=True)
                     yield pa.record_batch([part["doc_id"].take(pa.array(at)), *map(pa.array, columns)],
                                           ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"]
                                           ).cast(pa.schema([part.schema.field("doc_id"), ("item_id", pa.int64()),
                                                             *((n, pa.float64()) for n in _SCORES)]))
 
-    def _leaks(self, words: Words) -> list[tuple]:
+    def leaking(self, texts: pa.Array) -> np.ndarray:
+        """Marks the texts that contain an item."""
+        found = np.zeros(len(texts), bool)
+        found[[leak[0] for leak in self._leaks(texts)]] = True
+        return found
+
+    def _leaks(self, texts: pa.Array) -> list[tuple]:
+        words = words_of(pc.utf8_lower(texts), ALPHANUMERIC)
+        if not self.segments or not len(words.hashes):
+            return []
         at = np.minimum(np.searchsorted(self.terms, words.hashes), len(self.terms) - 1)
         at[self.terms[at] != words.hashes] = -1
         best: dict[tuple[int, int], float] = {}

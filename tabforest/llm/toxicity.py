@@ -254,8 +254,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([shared.value.score(text.as_py()) for text in batch["text_"]], pa.float64())
+            found = pa.array([shared.value.score(text.as_py()) for text in batch[text_column]], pa.float64())
             yield pa.record_batch([*(batch[c] for c in rest), found], [*rest, "score"])
 
     types = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in rest), "score double"])
-    return docs.select(*(F.col(f"`{c}`") for c in rest), F.col(text_column).alias("text_")).mapInArrow(score, types)
+    return docs.mapInArrow(score, types)
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose score is below the threshold."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([shared.value.score(text.as_py()) < threshold for text in batch[text_column]],
+                                        pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
