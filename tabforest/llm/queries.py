@@ -11,6 +11,7 @@ from tabforest.llm.jaccard import near_duplicates
 from tabforest.llm.leaks import find_leaks
 from tabforest.llm.packing import pack, tokenized_pieces
 from tabforest.llm.private import KINDS, find_private
+from tabforest.llm.repeats import remove_repeats
 from tabforest.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 
 #: Rows that no model learns from, so that its results can be judged on them.
@@ -71,3 +72,9 @@ def packed(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """
     pieces = tokenized_pieces(docs, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+def without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document stands elsewhere in passages of 35 words or more, and a digest of the rest."""
+    kept = remove_repeats(_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

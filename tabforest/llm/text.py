@@ -80,13 +80,11 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def words_of(texts: pa.Array, inside: np.ndarray) -> Words:
-    """The words of texts without nulls: maximal runs of the bytes that ``inside`` marks."""
-    data, offsets = text_bytes(texts)
+def word_spans(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Begins and ends of the maximal runs of bytes that ``inside`` marks, none of them across two texts."""
     n = len(data)
     if not n:
-        none = np.zeros(0, np.int64)
-        return Words(none.astype(np.uint64), np.zeros(len(offsets), np.int64), none, none, data)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     within = inside[data]
     before = np.empty(n, bool)
     before[0], before[1:] = False, within[:-1]
@@ -94,8 +92,13 @@ def words_of(texts: pa.Array, inside: np.ndarray) -> Words:
     after = np.empty(n, bool)
     after[-1], after[:-1] = False, within[1:]
     after[offsets[1:][offsets[1:] > 0] - 1] = False
-    start = np.flatnonzero(within & ~before)
-    end = np.flatnonzero(within & ~after) + 1
+    return np.flatnonzero(within & ~before), np.flatnonzero(within & ~after) + 1
+
+
+def words_of(texts: pa.Array, inside: np.ndarray) -> Words:
+    """The words of texts without nulls: maximal runs of the bytes that ``inside`` marks."""
+    data, offsets = text_bytes(texts)
+    start, end = word_spans(data, offsets, inside)
     return Words(_hashes(data, start, end), np.searchsorted(start, offsets), start, end, data)
 
 
