@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforest.llm.jaccard import near_duplicates
+from tabforest.llm.languages import identify_languages, learn_languages
 from tabforest.llm.leaks import find_leaks
 from tabforest.llm.packing import pack, tokenized_pieces
 from tabforest.llm.private import KINDS, find_private
@@ -78,3 +79,10 @@ def without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document stands elsewhere in passages of 35 words or more, and a digest of the rest."""
     kept = remove_repeats(_table(spark, root, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Per document its main language, learned from the languages of the rows that are not held out."""
+    docs = _table(spark, root, "documents")
+    found = identify_languages(docs, learn_languages(docs.where(f"not {HELD_OUT}")))
+    return found.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "lang_pred", "score", "shares")
