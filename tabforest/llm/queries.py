@@ -7,13 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabforest.llm.archive import archived_payloads, read_archive, write_archive
 from tabforest.llm.jaccard import near_duplicates
 from tabforest.llm.languages import identify_languages, learn_languages
 from tabforest.llm.leaks import find_leaks
 from tabforest.llm.packing import pack, tokenized_pieces
 from tabforest.llm.private import KINDS, find_private
 from tabforest.llm.repeats import remove_repeats
+from tabforest.llm.topk import top_products
 from tabforest.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
+from tabforest.session import work_location
 
 #: Rows that no model learns from, so that its results can be judged on them.
 HELD_OUT = "coalesce(crc32(cast(doc_id as string)) % 5 = 0, false)"
@@ -86,3 +89,18 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     found = identify_languages(docs, learn_languages(docs.where(f"not {HELD_OUT}")))
     return found.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "lang_pred", "score", "shares")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages as WARC records, read them back, and return what each record holds."""
+    archive = work_location(spark, "archive")
+    write_archive(_table(spark, root, "pages"), archive)
+    return archived_payloads(read_archive(spark, archive))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors with the greatest inner products for every fiftieth vector, in steps of 1/256."""
+    whole = "transform(embedding, x -> cast(floor(256 * cast(x as double)) as bigint))"
+    finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf'))"
+    vectors = _table(spark, root, "embeddings").where(finite).select("vec_id", F.expr(whole).alias("vector"))
+    return top_products(vectors, vectors.where("vec_id % 50 = 0"))
