@@ -13,6 +13,7 @@ from tabforest.llm.languages import identify_languages, learn_languages
 from tabforest.llm.leaks import find_leaks
 from tabforest.llm.packing import pack, tokenized_pieces
 from tabforest.llm.private import KINDS, find_private
+from tabforest.llm.quality import rate_quality
 from tabforest.llm.repeats import remove_repeats
 from tabforest.llm.topk import top_products
 from tabforest.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
@@ -104,3 +105,10 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf'))"
     vectors = _table(spark, root, "embeddings").where(finite).select("vec_id", F.expr(whole).alias("vector"))
     return top_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per document the probability that it is good; sources are the hosts, and their languages the paths."""
+    docs = _table(spark, root, "documents").withColumns({"host": F.col("source"), "path": F.col("lang")})
+    labelled = docs.join(_table(spark, root, "labels").select("doc_id", "quality"), "doc_id").where(f"not {HELD_OUT}")
+    return rate_quality(docs, labelled)
