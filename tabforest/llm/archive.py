@@ -49,7 +49,8 @@ def _records(archive: str, segment_bytes: int) -> Callable:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for page, url, payload, digest, original in zip(*batch.columns, strict=True):
-                head = {"WARC-Type": "response", "WARC-Record-ID": f"<urn:page:{'' if page.as_py() is None else page}:1>",
+                page = "" if page.as_py() is None else page
+                head = {"WARC-Type": "response", "WARC-Record-ID": f"<urn:page:{page}:1>",
                         "WARC-Target-URI": "".join((url.as_py() or "").split()),
                         "WARC-Payload-Digest": f"sha256:{digest}"}
                 whole = memoryview(payload.as_buffer())
@@ -163,12 +164,15 @@ def archived_payloads(segments: DataFrame) -> DataFrame:
 def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()]
+    last = None
     for batch in batches:
         for page, digest, number, payload, expected in zip(*batch.columns, strict=True):
-            if number.as_py() == 1:
-                running, length = sha256(), 0
-            running.update(payload.as_buffer())
-            length += len(payload.as_buffer())
+            if number != last:  # else the same segment of a repeated page
+                if number.as_py() == 1:
+                    running, length = sha256(), 0
+                running.update(payload.as_buffer())
+                length += len(payload.as_buffer())
+                last = number
             if running.hexdigest() != expected.as_py():
                 raise ValueError(f"segment {number} of page {page} differs from its digest")
             if expected.as_py() == digest.as_py():

@@ -94,9 +94,12 @@ def one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     own = F.col(id_column).eqNullSafe(F.col("class_id"))
     repeated = found.groupBy(id_column, "text_hash").agg(F.count("*").alias("n"), F.bool_and(own).alias("stays"))
     marked = repeated.where("n > 1 or not stays").select(F.col(id_column).alias("id_"), F.col("text_hash").alias("hash_"), "stays")
-    same = F.col(id_column).eqNullSafe(F.col("id_")) & (F.xxhash64(text_column) == F.col("hash_"))
-    once = docs.join(marked, same, "left_anti")
-    return once.union(docs.join(marked.where("stays"), same, "left_semi").dropDuplicates([id_column, text_column]))
+    rows = docs.alias("rows")
+    same = (F.col(f"rows.{id_column}").eqNullSafe(F.col("marked.id_"))
+            & (F.xxhash64(f"rows.{text_column}") == F.col("marked.hash_")))
+    once = rows.join(marked.alias("marked"), same, "left_anti")
+    again = rows.join(marked.where("stays").alias("marked"), same, "left_semi")
+    return once.union(again.dropDuplicates([id_column, text_column]))
 
 
 def _candidates(worded: DataFrame) -> DataFrame:

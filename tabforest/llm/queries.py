@@ -110,5 +110,6 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per document the probability that it is good; sources are the hosts, and their languages the paths."""
     docs = _table(spark, root, "documents").withColumns({"host": F.col("source"), "path": F.col("lang")})
-    labelled = docs.join(_table(spark, root, "labels").select("doc_id", "quality"), "doc_id").where(f"not {HELD_OUT}")
+    labels = _table(spark, root, "labels").select("doc_id", "quality")
+    labelled = docs.select("doc_id", "text").join(labels, "doc_id").where(f"not {HELD_OUT}")
     return rate_quality(docs, labelled)

@@ -48,15 +48,15 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5,
     asked = (queries.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
              .where((F.size("vector") == length) & F.col("id").isNotNull()).groupBy("id").agg(F.min("vector").alias("vector")))
     blocks = asked.count() * length // QUERY_NUMBERS + 1
-    found = [_search(rows, asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block), k) for block in range(blocks)]
+    found = [_search(rows, asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block), length, k) for block in range(blocks)]
     return reduce(DataFrame.union, found)
 
 
-def _search(rows: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+def _search(rows: DataFrame, asked: DataFrame, length: int, k: int) -> DataFrame:
     context = rows.sparkSession.sparkContext
     block = asked.orderBy("id").toArrow()
     ids = block["id"].to_numpy()
-    matrix = np.array(block["vector"].to_pylist(), np.int64).reshape(len(ids), -1)
+    matrix = np.array(block["vector"].to_pylist(), np.int64).reshape(len(ids), length)
     queries = context.broadcast((ids, matrix))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
 
