@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 # Java regular expressions; \A and \z anchor at the true ends of the text, where
 # $ would also match before a final line terminator.  NUMBER_PATTERN is a valid
 # number cell, surrounding spaces and tabs allowed; its group 1 is the number.
-NUMBER_PATTERN = r"\A[ \t]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[ \t]*\z"
+NUMBER_PATTERN = r"\A[ \t]*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[ \t]*\z"
 _EDGE_BLANKS = r"\A[ \t]+|[ \t]+\z"
 _TRAILING_CR = r"\r\z"
 _INF = float("inf")

@@ -38,14 +38,14 @@ def _field(i: int) -> Column:
 def fail_when(df: DataFrame, bad: Column, message: Column) -> DataFrame:
     """Keep every row, but fail the query on the first row where ``bad`` holds.
 
-    When the rows are data lines that still carry ``_first_line`` (the number
-    of the dropped first line of their file), the check also requires
-    ``line_no > _first_line``.  That ties it to the join which dropped the
+    When the rows are data lines that still carry ``_first_line`` (a mark that
+    only the dropped first lines have), the check also requires it to be null.
+    That ties it to the join which dropped the
     first lines, so the optimizer cannot move it below the join, where it
     would see header lines.
     """
     if "_first_line" in df.columns:
-        bad = (F.col("line_no") > F.col("_first_line")) & bad
+        bad = F.col("_first_line").isNull() & bad
     return df.filter(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
 
 

@@ -16,6 +16,8 @@ largest entry, the lowest on ties.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
@@ -27,8 +29,8 @@ from tabforest.session import checkpoint_root, work_location
 from tabforest.spec import FEATURES
 
 TREE_CLASS = "org.apache.spark.ml.classification.DecisionTreeClassificationModel"
-# A forest larger than this many nodes is refused rather than loaded on the driver.
-MAX_FOREST_NODES = 20_000_000
+# Loaded forests that are kept for later calls.
+KEPT_FORESTS = 8
 
 
 class ForestUnavailable(ValueError):
@@ -89,13 +91,13 @@ def summarize_models(models: DataFrame, nodes: DataFrame) -> DataFrame:
                     "total_nodes", "depth", "loadable"))
 
 
-def node_depths(flat: DataFrame, max_levels: int = 64) -> DataFrame:
+def node_depths(flat: DataFrame) -> DataFrame:
     """Depth (edges from the root) of every node reachable from node 0.
 
     Walks the trees one level at a time: each level is one join of the
     current frontier with the child links, checkpointed so the next level
     starts from it.  The loop runs once per level of the deepest tree, never
-    once per row; the node table is small, bounded by trees times nodes.
+    once per row.  Fails when children lead back to a node above them.
     """
     checkpoint_root(flat.sparkSession)
     edges = (flat.select("model_id", "tree_id", F.col("id").alias("parent"),
@@ -104,8 +106,10 @@ def node_depths(flat: DataFrame, max_levels: int = 64) -> DataFrame:
     frontier = (flat.filter(F.col("id") == 0)
                 .select("model_id", "tree_id", "id", F.lit(0).alias("depth"))
                 .checkpoint(eager=True))
-    levels = [frontier]
-    for level in range(1, max_levels + 1):
+    levels, n_edges = [frontier], edges.count()
+    for level in count(1):
+        if level > n_edges + 1:
+            raise ForestUnavailable("the child links of a tree form a cycle")
         frontier = (frontier.select("model_id", "tree_id", F.col("id").alias("parent"))
                     .join(edges, ["model_id", "tree_id", "parent"])
                     .select("model_id", "tree_id", "id", F.lit(level).alias("depth"))
@@ -134,9 +138,6 @@ def write_forest(models: DataFrame, nodes: DataFrame, model_id: int, uri: str) -
         raise ForestUnavailable(
             f"forest {model_id} cannot be loaded: {info['num_trees']} trees present, "
             f"{info['total_nodes']} nodes")
-    if info["total_nodes"] > MAX_FOREST_NODES:
-        raise ForestUnavailable(f"forest {model_id} has {info['total_nodes']} nodes, "
-                                f"more than {MAX_FOREST_NODES}")
     meta = models.filter(F.col("model_id") == F.lit(model_id)).select("metadata", "impurity")
     meta.select("metadata").coalesce(1).write.mode("overwrite").text(f"{uri}/metadata")
     info = meta.first()
@@ -184,13 +185,17 @@ def stored_forest(spark: SparkSession, models: DataFrame, nodes: DataFrame,
     """Load a forest kept in the model tables, once per session and source.
 
     The forest is written as a model directory under the session's
-    checkpoint folder and loaded from there; later calls with the same tables
-    reuse the loaded model.
+    checkpoint folder and loaded from there; later calls for a forest with the
+    same rows reuse the loaded model.  The latest few are kept.
     """
-    key = (id(spark.sparkContext), tuple(models.inputFiles()), tuple(nodes.inputFiles()),
-           int(model_id))
+    own = F.col("model_id") == F.lit(int(model_id))
+    rows = [tuple(table.filter(own).agg(F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first())
+            for table in (models, nodes)]
+    key = (spark.sparkContext.applicationId, int(model_id), *rows)
     if key not in _LOADED:
         uri = write_forest(models, nodes, model_id, work_location(spark, f"forest-{model_id}"))
+        while len(_LOADED) >= KEPT_FORESTS:
+            del _LOADED[next(iter(_LOADED))]
         _LOADED[key] = load_forest(uri)
     return _LOADED[key]
 

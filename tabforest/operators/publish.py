@@ -1,10 +1,9 @@
-"""Publishing models and reports to a shared location.
+"""Putting complete models and reports where their users look for them.
 
-A published location holds immutable versions, one directory per publish,
-named so that later versions sort after earlier ones.  Publishing writes a
-new version completely before it becomes visible as the newest; readers load
-the newest complete version.  Nothing already published is deleted, so a
-failed publish leaves the earlier version current.
+Output is first written beside its target.  Only when it is complete does it
+take the target's place, by renaming; what stood there before is kept beside
+it under a dated name.  So readers open the target itself, a failed write
+leaves the earlier output current, and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -14,37 +13,25 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-_DONE = "_PUBLISHED"
 
+def staging_location(uri: str) -> str:
+    """An unused location beside ``uri`` for output that is not complete yet."""
+    return f"{uri.rstrip('/')}.new-{uuid.uuid4().hex[:12]}"
 
-def new_version(uri: str) -> str:
-    """A fresh version directory under ``uri``, sorting after all earlier ones."""
-    return f"{uri.rstrip('/')}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
-
-def _fs(spark: SparkSession, uri: str):
+def put_in_place(spark: SparkSession, staged: str, uri: str) -> str | None:
+    """Move complete output from ``staged`` to ``uri``; returns where earlier output went."""
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(uri)
-    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def mark_complete(spark: SparkSession, version: str) -> None:
-    """Mark a fully written version as published."""
-    path, fs = _fs(spark, f"{version}/{_DONE}")
-    fs.create(path, True).close()
-
-
-def current_version(spark: SparkSession, uri: str) -> str | None:
-    """The newest completely published version under ``uri``, or None."""
-    path, fs = _fs(spark, uri)
-    if not fs.exists(path):
-        return None
-    versions = sorted(
-        (s.getPath().toString() for s in fs.listStatus(path)
-         if s.isDirectory() and s.getPath().getName().startswith("v")),
-        reverse=True)
-    for v in versions:
-        done, vfs = _fs(spark, f"{v}/{_DONE}")
-        if vfs.exists(done):
-            return v
-    return None
+    source, target = (jvm.org.apache.hadoop.fs.Path(x) for x in (staged, uri.rstrip("/")))
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    earlier = None
+    if fs.exists(target):
+        earlier = f"{uri.rstrip('/')}.until-{time.time_ns()}"
+        _renamed(fs, target, jvm.org.apache.hadoop.fs.Path(earlier))
+    _renamed(fs, source, target)
+    return earlier
+
+
+def _renamed(fs, source, target) -> None:
+    if not fs.rename(source, target):
+        raise OSError(f"cannot move {source} to {target}")

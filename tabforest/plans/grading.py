@@ -26,7 +26,7 @@ from tabforest.operators.metrics import grade_metrics
 from tabforest.operators.profile import column_info as completeness
 from tabforest.operators.profile import describe, describe_approx
 from tabforest.operators.profile import grade_distribution as grade_counts
-from tabforest.operators.publish import current_version, mark_complete, new_version
+from tabforest.operators.publish import put_in_place, staging_location
 from tabforest.operators.sampling import holdout_split as split_by_hash
 from tabforest.operators.sampling import oversample as enlarge
 from tabforest.operators.sampling import preview as first_rows
@@ -152,16 +152,18 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
     loadable = [r["model_id"] for r in
                 forest_loadability(t.models, t.nodes).filter("loadable").select("model_id")
                 .orderBy("model_id").collect()]
-    valid = labelled(t.samples, "validation")
-    scored = None
-    for mid in loadable:
-        part = predicted_grades(stored_forest(spark, t.models, t.nodes, mid), valid,
-                                keep=(LABEL,)).withColumn("model_id", F.lit(mid).cast("bigint"))
-        scored = part if scored is None else scored.unionByName(part)
-    if scored is None:
+    if not loadable:
         return spark.createDataFrame([], "model_id bigint, n_rows bigint, n_correct bigint, "
                                          "accuracy double, micro_f1 double, best boolean")
-    metrics = grade_metrics(scored, by=("model_id",))
+    # One pass over the rows: each forest adds its prediction, then each row gives one line per forest.
+    scored = labelled(t.samples, "validation").select(*FEATURES, LABEL)
+    for mid in loadable:
+        scored = (predicted_grades(stored_forest(spark, t.models, t.nodes, mid), scored)
+                  .withColumnRenamed("prediction", f"by_{mid}"))
+    by_model = F.array(*[F.struct(F.lit(mid).cast("bigint").alias("model_id"),
+                                  F.col(f"by_{mid}").alias("prediction")) for mid in loadable])
+    universe = spark.createDataFrame([(mid,) for mid in loadable], "model_id bigint")
+    metrics = grade_metrics(scored.select(LABEL, F.inline(by_model)), by=("model_id",), universe=universe)
     rank = F.row_number().over(Window.orderBy(F.col("accuracy").desc_nulls_last(),
                                               F.col("model_id").asc()))
     return (metrics.select("model_id", "n_rows", "n_correct", "accuracy", "micro_f1",
@@ -185,21 +187,17 @@ def model_roundtrip(spark: SparkSession, root: str, model_id: int = PUBLISHED_MO
 
 
 def publish_forest(model, uri: str) -> str:
-    """Publish a loaded or fitted forest at ``uri`` as its newest version."""
-    spark = SparkSession.getActiveSession()
-    version = new_version(uri)
-    model.write().save(version)
-    mark_complete(spark, version)
-    return version
+    """Publish a loaded or fitted forest at ``uri``; an earlier one is kept beside it."""
+    staged = staging_location(uri)
+    model.write().save(staged)
+    put_in_place(SparkSession.getActiveSession(), staged, uri)
+    return uri
 
 
 def published_summary(spark: SparkSession, uri: str, model_id: int | None) -> DataFrame:
-    """Shape of the forest currently published at ``uri``, read back from storage."""
-    version = current_version(spark, uri)
-    if version is None:
-        raise FileNotFoundError(f"no model is published at {uri!r}")
-    meta = spark.read.json(f"{version}/metadata").select("numFeatures").first()
-    data = spark.read.parquet(f"{version}/data")
+    """Shape of the forest published at ``uri``, read back from storage."""
+    meta = spark.read.json(f"{uri}/metadata").select("numFeatures").first()
+    data = spark.read.parquet(f"{uri}/data")
     return data.agg(
         F.countDistinct("treeID").cast("int").alias("num_trees"),
         F.max(F.size("nodeData.impurityStats")).cast("int").alias("num_classes"),

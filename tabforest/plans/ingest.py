@@ -148,7 +148,7 @@ def describe_landed_rows(spark: SparkSession, root: str, kind: str = "train") ->
 # Reference SQL (DuckDB, over the tables as views of the same names) stating
 # what the landed-file queries return.  Cell i of a line is a number when the
 # whole cell, spaces and tabs around it allowed, matches NUMBER_TEXT.
-NUMBER_TEXT = r"^[ \t]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[ \t]*$"
+NUMBER_TEXT = r"^[ \t]*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[ \t]*$"
 
 
 def _cell_sql(i: int) -> str:

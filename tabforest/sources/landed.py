@@ -9,9 +9,8 @@ A lab delivers ``;``-delimited text files.  They are kept as two tables:
 
 The first line of each file is dropped whatever it holds, as the header is
 never trusted to name or type anything.  Dropping it needs only the smallest
-``line_no`` per file: a partial aggregate joined back to the lines, with no
-per-file shuffle of the lines themselves, so one huge file does not make one
-huge task.
+``line_no`` per file: a partial aggregate joined back to the lines by file and
+line number, which spreads the lines of one huge file over all tasks.
 """
 
 from __future__ import annotations
@@ -81,24 +80,21 @@ def data_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     and ignores lines that are then empty.  ``files``, when given, restricts
     the lines to those files and carries their other columns along.  Output:
     ``file_id``, ``line_no``, ``text``, the carried columns and
-    ``_first_line``, the dropped line's number, which checks that must see
-    only data lines refer to (see :func:`tabforest.operators.coerce.fail_when`).
+    ``_first_line``, which is null as only first lines have a mark there; checks
+    that must see only data lines refer to it (see :func:`tabforest.operators.coerce.fail_when`).
     """
     lines = spread(lines)
     small = files is not None and files.count() <= DEFAULT_BROADCAST_ROWS
+    carried = [] if files is None else [c for c in files.columns if c != "file_id"]
     if files is not None:
-        # Only the chosen files' lines are aggregated and parsed: a semi-join
-        # with the file ids, a map-side filter when the list is proven small.
-        ids = files.select("file_id")
-        lines = lines.join(F.broadcast(ids) if small else ids, "file_id", "left_semi")
-    first = lines.groupBy("file_id").agg(F.min("line_no").alias("_first_line"))
-    if files is not None:
-        # One row per chosen file at most, so the file count bounds it too.
-        first = first.join(files, "file_id")
-        first = F.broadcast(first) if small else first
-    carried = [c for c in first.columns if c not in ("file_id", "_first_line")]
-    return (lines.join(first, "file_id")
-            .filter(F.col("line_no") > F.col("_first_line"))
+        # Only the chosen files' lines are aggregated and parsed: a map-side
+        # filter when the list is proven small.
+        lines = lines.join(F.broadcast(files) if small else files, "file_id")
+    first = (lines.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
+             .withColumn("_first_line", F.lit(True)))
+    # One row per chosen file at most, so the file count bounds it too.
+    return (lines.join(F.broadcast(first) if small else first, ["file_id", "line_no"], "left")
+            .filter(F.col("_first_line").isNull())
             .select("file_id", "line_no", strip_one_cr(F.col("text")).alias("text"),
                     *carried, "_first_line")
             .filter(F.col("text") != F.lit("")))
