@@ -21,7 +21,7 @@ from itertools import count
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabforest.operators.assemble import feature_vectors, features_present
@@ -123,6 +123,26 @@ def node_depths(flat: DataFrame) -> DataFrame:
     return out
 
 
+def split_importances(nodes: DataFrame, features: tuple[str, ...] = FEATURES) -> DataFrame:
+    """How much a forest relies on each feature: ``feature`` and ``importance``, which sum to 1.
+
+    ``nodes`` has ``tree_id`` and ``node``, each node once.  A split credits its
+    feature with its gain times the rows it splits; each tree's credits are
+    scaled to sum to 1, and so is their sum over the trees.  Features without
+    a split get 0, as all do when no tree splits.
+    """
+    rows = F.aggregate("node.impurityStats", F.lit(0.0), lambda total, x: total + x)
+    credit = (nodes.filter(F.col("node.leftChild") >= 0)
+              .groupBy("tree_id", F.col("node.split.featureIndex").alias("at"))
+              .agg(F.sum(F.col("node.gain") * rows).alias("credit")))
+    share = F.col("credit") / F.sum("credit").over(Window.partitionBy("tree_id"))
+    total = credit.withColumn("share", share).groupBy("at").agg(F.sum("share").alias("share"))
+    names = nodes.sparkSession.createDataFrame([*enumerate(features)], "at int, feature string")
+    return (names.join(total, "at", "left")  # one row a feature, so the last window is small
+            .select("feature", F.coalesce(F.col("share") / F.sum("share").over(Window.partitionBy()), F.lit(0.0))
+                    .alias("importance")))
+
+
 def write_forest(models: DataFrame, nodes: DataFrame, model_id: int, uri: str) -> str:
     """Write one stored forest at ``uri`` as a standard MLlib model directory.
 

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from tabforest.operators.assemble import assemble_features as pack_features
 from tabforest.operators.forest import (
+    ForestUnavailable,
     forest_loadability,
+    forest_nodes,
     load_forest,
     predict,
     predicted_grades,
+    split_importances,
     stored_forest,
     summarize_models,
     write_forest,
@@ -146,6 +149,15 @@ def model_summary(spark: SparkSession, root: str) -> DataFrame:
     return summarize_models(t.models, t.nodes).orderBy("model_id")
 
 
+def feature_importances(spark: SparkSession, root: str, model_id: int = PUBLISHED_MODEL) -> DataFrame:
+    """How much a stored forest relies on each feature; fails for a forest without trees."""
+    t = LabTables(spark, root)
+    nodes = forest_nodes(t.nodes, model_id)
+    if nodes.isEmpty():
+        raise ForestUnavailable(f"forest {model_id} has no trees")
+    return split_importances(nodes)
+
+
 def compare_models(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy of every loadable forest on the validation rows, best one flagged."""
     t = LabTables(spark, root)
@@ -430,3 +442,14 @@ COMPARE_MODELS_SQL = ("WITH RECURSIVE" + STORE_ROWS_SQL + "," +
                       _metrics_select(_LABELLED + " AND dataset = 'validation'", "model_id") +
                       ")\nSELECT *, row_number() OVER (ORDER BY accuracy DESC, model_id) = 1 "
                       "AS best FROM metrics")
+
+# DuckDB lists count from 1, and the names of the features are in table order.
+FEATURE_IMPORTANCES_SQL = f"""
+WITH own AS (SELECT DISTINCT tree_id, node FROM forest_nodes WHERE model_id = {PUBLISHED_MODEL}),
+credits AS (
+    SELECT tree_id, node.split.featureIndex AS place, SUM(node.gain * list_sum(node.impurityStats)) AS credit
+    FROM own WHERE node.leftChild >= 0 GROUP BY ALL),
+shares AS (SELECT place, credit / SUM(credit) OVER (PARTITION BY tree_id) AS share FROM credits),
+named AS (SELECT unnest({list(FEATURES)}) AS feature, unnest(range({len(FEATURES)})) AS place)
+SELECT feature, COALESCE(SUM(share), 0) / (SELECT SUM(share) FROM shares) AS importance
+FROM named LEFT JOIN shares USING (place) GROUP BY feature"""

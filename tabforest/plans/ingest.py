@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforest.operators.coerce import bind_columns as bind_fields
-from tabforest.operators.coerce import coerce_numeric, quarantine_lines
+from tabforest.operators.coerce import classify_lines, coerce_numeric, quarantine_lines
 from tabforest.operators.profile import describe
+from tabforest.operators.publish import put_in_place, staging_location
 from tabforest.plans.tables import LabTables
-from tabforest.session import work_location
+from tabforest.session import checkpoint_root, work_location
 from tabforest.sources.landed import data_lines, with_fields
 from tabforest.sources.landed import select_input_files as choose_files
 from tabforest.sources.landed import read_delimited as split_lines
@@ -114,14 +115,22 @@ def select_input_files_df(files: DataFrame, kind: str | None, require: bool) ->
 def write_typed_tables(t: LabTables, typed_uri: str, quarantine_uri: str) -> tuple[str, str]:
     """Write the typed rows and the quarantined lines of all '.csv' files as Parquet.
 
-    Each location is written whole in one job; a rerun writes the same rows,
-    so a stopped run is simply run again.
+    Every line is parsed once.  Both tables are complete before either takes
+    the place of an earlier one at its location, so a run that was stopped is
+    simply run again, and each file is then once in both.
     """
+    checkpoint_root(t.spark)
     files = select_input_files_df(t.files, None, require=False)
-    lines = delimited(t.lines, files)
-    (coerce_numeric(lines, "skip", keep=("kind", "arrived_at")).select(*TYPED_COLUMNS)
-     .write.mode("errorifexists").parquet(typed_uri))
-    (quarantine_lines(lines).write.mode("errorifexists").parquet(quarantine_uri))
+    bad = F.col("reason").isNotNull()
+    classified = classify_lines(delimited(t.lines, files)).select(
+        *TYPED_COLUMNS, "reason", F.when(bad, F.col("text")).alias("text")).checkpoint()
+    tables = {typed_uri: classified.filter(~bad).select(*TYPED_COLUMNS),
+              quarantine_uri: classified.filter(bad).select("file_id", "line_no", "text", "reason")}
+    staged = {uri: staging_location(uri) for uri in tables}
+    for uri, table in tables.items():
+        table.write.parquet(staged[uri])
+    for uri, written in staged.items():
+        put_in_place(t.spark, written, uri)
     return typed_uri, quarantine_uri
 
 

@@ -1,5 +1,7 @@
 """Streams: restarts neither drop nor repeat a file, and equal the batch result."""
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tabforest.operators.coerce import coerce_numeric
@@ -10,6 +12,7 @@ from tabforest.streaming.landed import (
     file_arrivals,
     load_file_stream,
     loaded_samples,
+    rejected_files,
     score_file_stream,
     scored_files,
     stream_totals,
@@ -95,3 +98,22 @@ def test_sample_stream_equals_batch(spark, scratch):
         "sample_id", "quality", "raw_prediction", "probability", "prediction")
     assert streamed == sorted(map(tuple, batch.collect()))
     assert len(streamed) == 60
+
+
+def test_lines_that_land_later_are_waited_for(spark, scratch):
+    files, lines = make_files(spark, FILES), make_lines(spark, LINES)
+    inbox, out, ckpt, stored = (f"{scratch}/{name}" for name in ("inbox", "out", "ckpt", "lines"))
+    model = _model(spark, scratch)
+
+    def run():
+        score_file_stream(file_arrivals(spark, inbox), lambda: spark.read.parquet(stored), model, out, ckpt)
+    lines.filter("file_id = 1").write.parquet(stored)
+    _land(files, inbox, [1])
+    run()
+    _land(files, inbox, [2, 3])
+    with pytest.raises(StreamingQueryException, match="no lines yet of 2 files"):
+        run()
+    lines.filter("file_id in (2, 3)").write.mode("append").parquet(stored)
+    run()
+    assert {r["file_id"]: r["n_rows"] for r in scored_files(spark, out).collect()} == {1: 3, 2: 1, 3: None}
+    assert [*map(tuple, rejected_files(spark, out, files, lines).collect())] == [(3, "s3a://b/bad.csv", 3, "1;2", "field_count")]
