@@ -118,7 +118,7 @@ def test_odd_rows(spark, odd_docs, rows):
     docs = odd_docs if rows == "all" else odd_docs.limit(0)
     items = spark.createDataFrame([(1, prose(2, 20))], "item_id long, text string")
     assert near_duplicates(docs).count() == remove_repeats(docs).count() == docs.count()
-    assert find_leaks(docs, items).count() == 0
+    assert [r["doc_id"] for r in find_leaks(docs, items).collect()] == ([None] if rows == "all" else [])
     kept = one_of_each(docs)
     assert kept.columns == docs.columns and kept.count() == (0 if rows == "none" else 11)
     assert drop_leaks(docs, items).schema == docs.schema
