@@ -23,8 +23,8 @@ HASHES = BANDS * BAND_ROWS
 MULTIPLIERS = np.random.default_rng(20).integers(1, 1 << 31, HASHES).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 # MinHash values compared between two looks at the posterior.
 COMPARED = 25
-# Texts of a group that are compared with each other in one task.
-BLOCK = 1000
+# Texts of a group, and about how many bytes of them, that meet those of another block in one task.
+BLOCK, BLOCK_BYTES = 1000, 8 << 20
 
 HAS_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 
@@ -55,17 +55,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                        F.xxhash64(text_column).alias("key"))
     worded = rows.where(F.col("text").rlike(HAS_WORD))
-    texts = worded.groupBy("key").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")).checkpoint()
+    texts = worded.groupBy("key").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"),
+                                       F.max(F.octet_length("text")).alias("bytes")).checkpoint()
 
-    groups = components(_candidates(worded), "key", "hub")
-    sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = (groups.join(sizes, "root").join(texts, F.col("node") == F.col("key"))
+    groups = components(_candidates(worded), "key", "hub").join(texts, F.col("node") == F.col("key")).drop("key")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.least(F.count("*"), F.sum("bytes") / BLOCK_BYTES)))
+    sizes = groups.groupBy("root").agg(blocks.cast("int").alias("blocks"))
+    members = (groups.join(sizes, "root")
                .select("node", "first_id", "copies", "root", "blocks",
                        F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks")).cast("int").alias("block")))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     gathered = (worded.join(members, (F.col("key") == F.col("node")) & F.col("id").eqNullSafe(F.col("first_id")))
                 .select("key", "copies", "root", "block", "text", other.alias("other"))
-                .select("key", "copies", "block", "text",
+                .select("key", "copies", "block", "other", "text",
                         F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"))
                 .repartition("meeting").sortWithinPartitions("meeting"))
     linked = gathered.mapInArrow(_verifier(threshold, tolerance), "key long, root long, links long").checkpoint()
@@ -184,6 +186,9 @@ def _verifier(threshold: float, tolerance: float) -> Callable:
             group = group.take(np.unique(group["key"].to_numpy(), return_index=True)[1])
             if len(group) < 2:
                 continue
+            blocks = group["block"].to_numpy()
+            if group["other"][0].as_py() != blocks[0] and blocks.min() == blocks.max():
+                continue  # the other block is empty
             keys, copies = group["key"].to_numpy(), group["copies"].to_numpy()
             values, first = _shingled(group["text"])
             links, root = np.zeros(len(keys), np.int64), list(range(len(keys)))
@@ -193,7 +198,7 @@ def _verifier(threshold: float, tolerance: float) -> Callable:
                     root[k] = k = root[root[k]]
                 return k
 
-            for a, b in similar_pairs(values, first, group["block"].to_numpy(), threshold, tolerance):
+            for a, b in similar_pairs(values, first, blocks, threshold, tolerance):
                 links[a] += copies[b]
                 links[b] += copies[a]
                 a, b = top(a), top(b)

@@ -63,8 +63,9 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert sorted(r[0] for r in kept.collect()) == sorted({*root})
 
 
-def test_large_groups_meet_in_blocks(spark, monkeypatch):
-    monkeypatch.setattr("tabforest.llm.jaccard.BLOCK", 10)
+@pytest.mark.parametrize(("limit", "value"), [("BLOCK", 10), ("BLOCK_BYTES", 9000), ("BLOCK_BYTES", 1)])
+def test_large_groups_meet_in_blocks(spark, monkeypatch, limit, value):
+    monkeypatch.setattr(f"tabforest.llm.jaccard.{limit}", value)
     texts = [edited(prose(1, 200), n, 2) for n in range(45)]
     found = near_duplicates(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
     sets = [grams(text) for text in texts]
