@@ -39,8 +39,11 @@ def without_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokenized documents in sequences of one length."""
-    return packed(docs)
+    """Place the tokenized documents in sequences of one length, ready for training.
+
+    ``ids`` holds each piece's token ids as little-endian unsigned 32-bit numbers.
+    """
+    return packed(docs, with_ids=True)
 
 
 STAGES = [

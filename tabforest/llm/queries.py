@@ -70,13 +70,14 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packed(_table(spark, root, "documents"))
 
 
-def packed(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """The packed pieces of documents, with a checksum in place of their ids.
+def packed(docs: DataFrame, tokenizer_file: str | None = None, with_ids: bool = False) -> DataFrame:
+    """The packed pieces of documents with a checksum of their ids, and the ids themselves if asked for.
 
     ``tokenizer_file`` defaults to ``word_bpe_49k.json`` in ``TOKENIZER_DIR``.
     """
     pieces = tokenized_pieces(docs, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                              *["ids"] * with_ids))
 
 
 def without_repeats(spark: SparkSession, root: str) -> DataFrame:
