@@ -26,7 +26,7 @@ CONTEXT = 40
 OPENING, CLOSING = "\"“„«‘", "\"”“»’"
 FEATURES = ("exact", "misspelt", "quoted", "different")
 # Words without a hit that a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 50_000
 
 
 class Automaton:
