@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tabforest.llm.archive import archived_payloads, read_archive, segment_ends, write_archive
 from tabforest.llm.languages import LanguageModel, identify_languages, learn_languages
+from tabforest.llm.lexicon import Automaton, ToxicityModel
 from tabforest.llm.packing import fillings, pack, tokenized_pieces
 from tabforest.llm.private import find_private, plain_spans, private_spans, redact_private, redacted
 from tabforest.llm.quality import rate_quality
 from tabforest.llm.tokens import WordEndTokenizer
 from tabforest.llm.topk import top_products
-from tabforest.llm.toxicity import Automaton, ToxicityModel, drop_toxic, learn_toxicity, score_toxicity
+from tabforest.llm.toxicity import drop_toxic, learn_toxicity, score_toxicity
 from tests.llm.conftest import prose
 
 
