@@ -43,8 +43,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, ov
     share ``overlap`` of the five-word shingles of its question, and as much
     of its answer, stand in the document.
 
-    Without ``answer_column`` the last sentence of an item is its answer; an
-    item of one sentence is both.  Words are compared in lower case without
+    Without an answer of its own, an item's last sentence is taken for it; an
+    item of one sentence is both.  As that division is a guess, such an item
+    also counts as leaked when its whole text reaches ``overlap``.  Words are compared in lower case without
     punctuation.  Null and wordless texts leak nothing; repeated items are
     one item, repeated documents each give their rows.  Returns the document
     id, the item id, ``score``, ``question_overlap`` and ``answer_overlap``.
@@ -132,7 +133,8 @@ class LeakIndex:
         owner = dict(zip(postings["segment"], postings["item"], strict=True))
         self.item = [owner[name] for name in names.tolist()]
         self._choose_rare(segment, term, share, postings["within"].to_numpy())
-        self.items = {row.item: (row.item_id, *_question_and_answer(row.text, row.answer))
+        self.items = {row.item: (row.item_id, *_question_and_answer(row.text, row.answer),
+                                 None if row.answer is not None else _shingled(row.text))
                       for row in items.itertuples()}
 
     def _choose_rare(self, segment: np.ndarray, term: np.ndarray, share: np.ndarray, within: np.ndarray) -> None:
@@ -189,10 +191,10 @@ class LeakIndex:
                     best[key] = max(score, best.get(key, 0))
         found = []
         for (text, item), score in best.items():
-            item_id, question, answer = self.items[item]
+            item_id, question, answer, whole = self.items[item]
             hashes = words.hashes[words.first[text]:words.first[text + 1]]
-            shared = [float(np.isin(part, windows(hashes, width)).mean()) for part, width in (question, answer)]
-            if min(shared) >= self.overlap:
+            shared = [_contained(part, hashes) for part in (question, answer)]
+            if min(shared) >= self.overlap or whole and _contained(whole, hashes) >= self.overlap:
                 found.append((text, item_id, min(score, 1.0), *shared))
         return found
 
@@ -229,8 +231,15 @@ def _question_and_answer(text: str | None, answer: str | None) -> list[tuple[np.
     if answer is None:
         sentences = re.split(r"(?<=[.!?])\s+|\n+", (text or "").strip())
         text, answer = " ".join(sentences[:-1]) or sentences[-1], sentences[-1]
-    found = []
-    for part in (text or answer, answer if re.search(r"\w", answer) else text):
-        words = words_of(pc.utf8_lower(pa.array([part or ""])), ALPHANUMERIC)
-        found.append((shingles(words, SHINGLE_WORDS)[0], min(SHINGLE_WORDS, max(1, len(words.hashes)))))
-    return found
+    return [_shingled(part) for part in (text or answer, answer if re.search(r"\w", answer) else text)]
+
+
+def _shingled(text: str | None) -> tuple[np.ndarray, int]:
+    """The shingles of a text and their width in words."""
+    words = words_of(pc.utf8_lower(pa.array([text or ""])), ALPHANUMERIC)
+    return shingles(words, SHINGLE_WORDS)[0], min(SHINGLE_WORDS, max(1, len(words.hashes)))
+
+
+def _contained(part: tuple[np.ndarray, int], hashes: np.ndarray) -> float:
+    """The share of a part's shingles that stand among a document's words."""
+    return float(np.isin(part[0], windows(hashes, part[1])).mean())

@@ -106,6 +106,17 @@ def test_leaks_equal_containment(spark):
     assert drop_leaks(docs, items.limit(0)).count() == docs.count()
 
 
+def test_a_changed_word_in_a_short_part_of_an_item(spark):
+    question, answer = prose(400, 40).replace(".\n", " "), "ba ke lo mi tu ban"
+    copy = f"{question}? {answer.replace('lo', 'changed')}."
+    docs = spark.createDataFrame([(1, f"{prose(1, 50)} {copy} {prose(2, 50)}")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, f"{question}? {answer}.", f"{question}?", answer)],
+                                  "item_id long, text string, question string, answer string")
+    assert [(r["item_id"], r["answer_overlap"]) for r in find_leaks(docs, items).collect()] == [(7, 0.0)]
+    assert drop_leaks(docs, items).count() == 0
+    assert find_leaks(docs, items, item_text="question", answer_column="answer").count() == 0
+
+
 def test_a_large_benchmark_is_searched_in_parts(spark, monkeypatch):
     monkeypatch.setattr("tabforest.llm.leaks.INDEX_POSTINGS", 40)
     items = spark.createDataFrame([(k, prose(300 + k, 30)) for k in range(8)], "item_id long, text string")
