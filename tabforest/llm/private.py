@@ -95,7 +95,7 @@ def undisguised(text: str) -> tuple[str, list[tuple[int, int, str]]]:
 
 
 def private_spans(text: str) -> list[tuple[str, int, int, bool]]:
-    """All spans by kind and start; disguised ones are added where they overlap no plain one."""
+    """All spans by kind and start; disguised ones are added unless they lie within a plain one."""
     plain = plain_spans(text)
     found = [(*span, False) for span in plain]
     changed, edits = undisguised(text)
@@ -117,7 +117,7 @@ def private_spans(text: str) -> list[tuple[str, int, int, bool]]:
                 start += 1
             while end > start and text[end - 1].isspace():
                 end -= 1
-            if all(end <= b or start >= e for _, b, e in plain):
+            if not any(b <= start and end <= e for _, b, e in plain):
                 found.append((kind, start, end, True))
     return sorted(found, key=lambda span: (KINDS.index(span[0]), span[1:]))
 

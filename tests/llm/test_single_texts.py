@@ -55,6 +55,16 @@ def test_disguised_spans_point_into_the_source(text, kind, value):
     assert redacted(text) == text.replace(value, f"<{kind.upper()}>")
 
 
+# Made-up addresses and numbers.
+@pytest.mark.parametrize(("text", "plain", "whole"), [
+    ("write to ann dot smith@example.com now", "smith@example.com", "ann dot smith@example.com"),
+    ("call +49 30 123456 seven eight nine now", "+49 30 123456", "+49 30 123456 seven eight nine"),
+])
+def test_partly_disguised_data_is_found_whole(text, plain, whole):
+    assert {(text[start:end], disguised) for _, start, end, disguised in private_spans(text)} == {(plain, False), (whole, True)}
+    assert whole not in redacted(text) and re.fullmatch(r"(write to|call) <[A-Z]+> now", redacted(text))
+
+
 def test_ordinary_prose_is_left_alone():
     for text in ("the dot at the end. One of three at home", "at 3.5 or 10 - 12 one two", "a@b", "look at this one two"):
         assert redacted(text) == text
