@@ -32,9 +32,11 @@ _DIGITS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five
            "eight": "8", "nine": "9"}
 _DIGIT = f"(?:{'|'.join(_DIGITS)})"
 _NUMBER = re.compile(rf"(?:\bplus\s+(?=[0-9]|{_DIGIT}))?\b{_DIGIT}(?:[\s-]+{_DIGIT}){{2,}}\b|\bplus\s+(?=[0-9])", re.I)
-_SIGN = re.compile(r"""\s*[\[({<]\s*(?P<at>at|@)\s*[\])}>]\s*
-                     | \s*[\[({<]\s*(?:dot|punkt|point|punto|\.)\s*[\])}>]\s*
-                     | (?<=\w)\s+(?P<word>at)\s+(?=[\w-]+(?:\s+dot\s+[\w-]+)+)
+# Begins with a bracket, so that a search skips other characters fast.
+_BRACKETED = re.compile(r"[\[({<]\s*(?:at|@|dot|punkt|point|punto|\.)\s*[\])}>]", re.I)
+# White space is only tried from its first character on, which keeps long runs of it linear.
+_SIGN = re.compile(r"""(?:(?<!\s)\s++)?[\[({<]\s*(?:(?P<at>at|@)|dot|punkt|point|punto|\.)\s*[\])}>]\s*
+                     | (?<=\w)\s+(?P<word>at)\s+(?=[\w-]+\s+dot\s+[\w-])
                      | (?<=\w)\s+dot\s+(?=\w)""", re.I | re.X)
 _UNUSUAL = re.compile(r"[Ͱ-ԯ٠-٩۰-۹‐-–․−。！-～\U0001d400-\U0001d7ff]")
 _PART = re.compile(rf"\bplus\s+|[\s-]*\b({_DIGIT})\b", re.I)
@@ -78,8 +80,7 @@ def undisguised(text: str) -> tuple[str, list[tuple[int, int, str]]]:
         edits += ((m.start(), m.end(), _LOOKALIKES.get(m[0].lower()) or unicodedata.normalize("NFKC", m[0]))
                   for m in _UNUSUAL.finditer(text))
     lowered = text.lower()
-    if "dot" in lowered or any(f"{bracket}at" in lowered or f"{bracket}@" in lowered or f"{bracket} at" in lowered
-                               for bracket in "[({<") or re.search(r"[\[({<]\s*(?:punkt|point|punto|\.)", lowered):
+    if "dot" in lowered or _BRACKETED.search(text):
         edits += ((m.start(), m.end(), "@" if m["at"] or m["word"] else ".") for m in _SIGN.finditer(text))
     if "plus" in lowered or sum(word in lowered for word in _DIGITS) > 0:
         for number in _NUMBER.finditer(text):
