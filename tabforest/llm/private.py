@@ -6,6 +6,7 @@ import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import cache
 from itertools import accumulate
 
 import pyarrow as pa
@@ -73,12 +74,23 @@ def _luhn(digits: str) -> bool:
     return (sum(doubled) + sum(map(int, digits[::-2]))) % 10 == 0
 
 
+@cache
+def _ascii_form(letter: str) -> str:
+    """The ASCII character that a letter or sign looks like, or itself."""
+    plain = unicodedata.normalize("NFKC", letter)
+    found = _LOOKALIKES.get(letter.lower()) or _LOOKALIKES.get(plain.lower(), plain)
+    return found if found.isascii() else letter
+
+
 def undisguised(text: str) -> tuple[str, list[tuple[int, int, str]]]:
-    """The text with disguises replaced, and the replacements as (start, end, new) in the source."""
+    """The text with disguises replaced, and the replacements as (start, end, new) in the source.
+
+    Look-alikes are replaced first, as they also stand in spelled signs and
+    digits.  They are not listed: each gives one character for one.
+    """
     edits: list[tuple[int, int, str]] = []
     if not text.isascii():
-        edits += ((m.start(), m.end(), _LOOKALIKES.get(m[0].lower()) or unicodedata.normalize("NFKC", m[0]))
-                  for m in _UNUSUAL.finditer(text))
+        text = _UNUSUAL.sub(lambda m: _ascii_form(m[0]), text)
     lowered = text.lower()
     if "dot" in lowered or _BRACKETED.search(text):
         edits += ((m.start(), m.end(), "@" if m["at"] or m["word"] else ".") for m in _SIGN.finditer(text))
@@ -100,7 +112,7 @@ def private_spans(text: str) -> list[tuple[str, int, int, bool]]:
     plain = plain_spans(text)
     found = [(*span, False) for span in plain]
     changed, edits = undisguised(text)
-    if edits:
+    if changed != text:
         # where each replacement begins in the changed text
         grown = [0, *accumulate(len(new) - (end - start) for start, end, new in edits)]
         begins = [start + grown[k] for k, (start, _, _) in enumerate(edits)]

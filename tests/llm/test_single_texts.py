@@ -47,6 +47,9 @@ def test_plain_spans_equal_the_patterns():
     ("write to jane dot doe at example dot org now", "email", "jane dot doe at example dot org"),
     ("é a (at) b [dot] com.", "email", "a (at) b [dot] com"),
     ("ask ann ( @ ) example.com", "email", "ann ( @ ) example.com"),
+    ("ask ann [＠] example.com", "email", "ann [＠] example.com"),
+    ("ask ann [\u0430t] example [d\u043et] com", "email", "ann [\u0430t] example [d\u043et] com"),
+    ("call ＋49 30 \u043ene two thr\u0435e four five", "phone", "＋49 30 \u043ene two thr\u0435e four five"),
     ("ask ann [  at\t] example.com", "email", "ann [  at\t] example.com"),
     ("ｊohn＠ｅxample．com", "email", "ｊohn＠ｅxample．com"),
     ("call plus one five five five one two three four five six", "phone", "plus one five five five one two three four five six"),
