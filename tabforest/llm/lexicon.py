@@ -38,6 +38,7 @@ class Automaton:
     def __init__(self, terms: Iterable[str]) -> None:
         self.children: list[dict[str, int]] = [{}]
         self.ends: dict[int, str] = {}
+        self.stems: dict[int, str] = {}
         for term in terms:
             node = 0
             for letter in term.rstrip("*"):
@@ -45,8 +46,7 @@ class Automaton:
                     self.children[node][letter] = len(self.children)
                     self.children.append({})
                 node = self.children[node][letter]
-            if not self.ends.get(node, "").endswith("*"):
-                self.ends[node] = term
+            (self.stems if term.endswith("*") else self.ends)[node] = term
         self.states: dict[tuple, int] = {(): self.DEAD}
         self.sets: list[tuple] = [()]
         self.next: list[dict[str, int]] = [{}]
@@ -55,7 +55,7 @@ class Automaton:
 
     def _state(self, reached: dict[int, int]) -> int:
         for node in [n for n, edits in reached.items() if not edits]:
-            if self.ends.get(node, "").endswith("*"):
+            if node in self.stems:
                 reached = {-node: 0}  # a matched stem: whatever follows is accepted
                 break
             for child in self.children[node].values():  # a letter of the term is missing
@@ -65,9 +65,9 @@ class Automaton:
             self.states[key] = len(self.sets)
             self.sets.append(key)
             self.next.append({})
-            ends = [(edits, self.ends[abs(node)]) for node, edits in key if abs(node) in self.ends]
-            ends = [(edits, term) for edits, term in ends
-                    if not edits or len(term) >= MISSPELT_LETTERS and not term.endswith("*")]
+            ends = [(edits, self.stems[-node] if node < 0 else self.ends[node]) for node, edits in key
+                    if node < 0 or node in self.ends]
+            ends = [(edits, term) for edits, term in ends if not edits or len(term) >= MISSPELT_LETTERS]
             self.accepts.append(min(ends)[::-1] if ends else None)
         return self.states[key]
 

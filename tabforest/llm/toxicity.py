@@ -58,13 +58,22 @@ def learn_toxicity(labelled: DataFrame, id_column: str = "doc_id", text_column:
 
 
 def _apart(telling: list[str], most: int) -> list[str]:
-    """The first terms of which none is the beginning of another."""
+    """The first terms, without beginnings that overlap an earlier term.
+
+    Whole words stay beside a beginning that covers them, as only they are
+    matched when misspelt.
+    """
     taken: set[str] = set()
     beginnings: set[str] = set()
     found = []
     for term in telling:
         bare = term.rstrip("*")
         if bare in beginnings or any(bare[:n] in taken for n in range(1, len(bare) + 1)):
+            if term.endswith("*"):
+                continue
+            found.append(term)
+            if len(found) == most:
+                break
             continue
         taken.add(bare)
         beginnings.update(bare[:n] for n in range(1, len(bare) + 1))

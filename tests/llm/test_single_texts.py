@@ -108,6 +108,17 @@ def test_toxic_words_are_learned_and_caught_misspelt(spark):
     assert quoted[2] > 0 and quoted[0] == 0
 
 
+def test_inflected_toxic_words_are_caught_misspelt(spark):
+    # made-up insults
+    rows = [(k, prose(k, 60) + (" zorgle" + "s" * (k % 8 == 0) if k % 4 == 0 else ""), int(k % 4 == 0)) for k in range(400)]
+    model = learn_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert any(term.endswith("*") for term in model.lexicon)
+    assert model.hits("zzorgle zorgles zurgles") == {
+        "zzorgle": ("zorgle", 1), "zorgles": model.hits("zorgles")["zorgles"], "zurgles": ("zorgles", 1)}
+    both = Automaton(["abcdef*", "abcdef"])
+    assert both.match("abcdefgh") == ("abcdef*", 0) and both.match("abxdef") == ("abcdef", 1)
+
+
 def test_toxicity_of_odd_rows(spark, odd_docs):
     model = learn_toxicity(odd_docs.withColumn("toxic", F.lit(0)))
     assert score_toxicity(odd_docs, model).where("score between 0 and 1").count() == 12
