@@ -16,16 +16,20 @@ from tabforest.llm.lexicon import ToxicityModel, terms_of_text
 from tabforest.llm.text import slices
 from tabforest.session import checkpoint_root
 
+# Toxic texts that a term of the lexicon stands in, however many are labelled: rare languages have few.
+LEAST_TEXTS = 3
+
 
 def learn_toxicity(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                   label_column: str = "toxic", rows: int = 20_000, terms: int = 2_000) -> ToxicityModel:
+                   label_column: str = "toxic", rows: int = 20_000) -> ToxicityModel:
     """A model learned from labelled texts (1 toxic, 0 not).
 
     It is fitted on about ``rows`` of them, chosen by a hash of their ids;
     equal texts count once.  Words, and word beginnings shared by several
-    words, that mark toxic texts make up the lexicon (at most ``terms``, the
-    most telling first).  Words one edit away from it that clean texts use
-    are taken for ordinary words.  A logistic regression weighs the features.
+    words, that mark toxic texts make up the lexicon: all that stand in at
+    least ``LEAST_TEXTS`` toxic texts and are ten times as frequent there as
+    in clean ones.  Words one edit away from it that clean texts use are
+    taken for ordinary words.  A logistic regression weighs the features.
     Rows with a null text or label are left out; without rows of both labels
     the model gives every text the share of toxic rows.
     """
@@ -40,15 +44,13 @@ def learn_toxicity(labelled: DataFrame, id_column: str = "doc_id", text_column:
     if not n_toxic or not n_clean:
         return ToxicityModel({}, base=log((n_toxic + 0.5) / (n_clean + 0.5)))
 
-    least = max(3, n_toxic // 100)
-    candidates = dict(_counted(toxic, terms_of_text).where(F.col("n") >= least).orderBy(F.desc("n"), "term")
-                      .limit(50 * terms).toLocalIterator())
+    candidates = dict(_counted(toxic, terms_of_text).where(F.col("n") >= LEAST_TEXTS).toLocalIterator())
     in_clean = dict(map(tuple, _counted(clean, lambda text: terms_of_text(text) & candidates.keys()).collect()))
     odds = {term: log((n + 0.5) / (n_toxic + 1)) - log((in_clean.get(term, 0) + 0.5) / (n_clean + 1))
             for term, n in candidates.items()}
     telling = sorted((t for t in odds if odds[t] > log(10)),
                      key=lambda t: (-round(candidates[t] * odds[t], 6), t.endswith("*"), -len(t), t))
-    model = ToxicityModel({term: odds[term] for term in _apart(telling, terms)})
+    model = ToxicityModel({term: odds[term] for term in _apart(telling)})
 
     misspelt = dict(map(tuple, _counted(clean, lambda text: {w for w, hit in model.hits(text).items() if hit[1]}).collect()))
     model = ToxicityModel(model.lexicon, frozenset(misspelt))
@@ -57,8 +59,8 @@ def learn_toxicity(labelled: DataFrame, id_column: str = "doc_id", text_column:
     return ToxicityModel(model.lexicon, model.ordinary, tuple(map(float, fitted.coefficients)), float(fitted.intercept))
 
 
-def _apart(telling: list[str], most: int) -> list[str]:
-    """The first terms, without beginnings that overlap an earlier term.
+def _apart(telling: list[str]) -> list[str]:
+    """The terms, without beginnings that overlap an earlier term.
 
     Whole words stay beside a beginning that covers them, as only they are
     matched when misspelt.
@@ -69,17 +71,12 @@ def _apart(telling: list[str], most: int) -> list[str]:
     for term in telling:
         bare = term.rstrip("*")
         if bare in beginnings or any(bare[:n] in taken for n in range(1, len(bare) + 1)):
-            if term.endswith("*"):
-                continue
-            found.append(term)
-            if len(found) == most:
-                break
+            if not term.endswith("*"):
+                found.append(term)
             continue
         taken.add(bare)
         beginnings.update(bare[:n] for n in range(1, len(bare) + 1))
         found.append(term)
-        if len(found) == most:
-            break
     return found
 
 

@@ -119,6 +119,13 @@ def test_inflected_toxic_words_are_caught_misspelt(spark):
     assert both.match("abcdefgh") == ("abcdef*", 0) and both.match("abxdef") == ("abcdef", 1)
 
 
+def test_rare_toxic_words_are_learned_from_many_labels(spark):
+    # made-up insults, one of them in under 1 % of the toxic texts
+    rows = [(k, prose(k, 20) + (" quimfox" if k % 250 == 0 else " zorgle" if k % 2 == 0 else ""), int(k % 2 == 0)) for k in range(1500)]
+    model = learn_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert {"zorgle", "quimfox"} <= {*model.lexicon} and model.score("ba quimfox ke") > 0.5 > model.score(prose(5000, 20))
+
+
 def test_toxicity_of_odd_rows(spark, odd_docs):
     model = learn_toxicity(odd_docs.withColumn("toxic", F.lit(0)))
     assert score_toxicity(odd_docs, model).where("score between 0 and 1").count() == 12
