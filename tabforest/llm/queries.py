@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabforest.llm.alignment import align_tokenizers, rate_links
 from tabforest.llm.archive import archived_payloads, read_archive, write_archive
+from tabforest.llm.importance import resample
 from tabforest.llm.jaccard import near_duplicates
 from tabforest.llm.languages import identify_languages, learn_languages
 from tabforest.llm.leaks import find_leaks
@@ -15,6 +17,7 @@ from tabforest.llm.packing import pack, tokenized_pieces
 from tabforest.llm.private import KINDS, find_private
 from tabforest.llm.quality import rate_quality
 from tabforest.llm.repeats import remove_repeats
+from tabforest.llm.shards import read_shards, shard_of, write_shards
 from tabforest.llm.topk import top_products
 from tabforest.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 from tabforest.session import work_location
@@ -80,6 +83,38 @@ def packed(docs: DataFrame, tokenizer_file: str | None = None, with_ids: bool =
                               *["ids"] * with_ids))
 
 
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer of each document lie on each other.
+
+    ``groups_sha256`` is the digest of the groups of ids that cover the same bytes.
+    """
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = align_tokenizers(_table(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                               os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return rate_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and the rank of those drawn in proportion to it."""
+    found = resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def sharded_documents(spark: SparkSession, root: str, shards: int = 8) -> DataFrame:
+    """Write all documents in random order to shards, and return where each stands when read back.
+
+    ``grown_shard`` is the document's shard if there were one more.
+    """
+    location = work_location(spark, "shards")
+    write_shards(_table(spark, root, "documents"), location, shards)
+    text = F.coalesce("text", F.lit(""))
+    return read_shards(spark, location).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"), "shard", "slot", shard_of(F.col("doc_id"), shards + 1).alias("grown_shard"))
+
+
 def without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document stands elsewhere in passages of 35 words or more, and a digest of the rest."""
     kept = remove_repeats(_table(spark, root, "documents"))

@@ -23,7 +23,7 @@ class WordEndTokenizer:
 
     def __init__(self, definition: str) -> None:
         self.whole = Tokenizer.from_str(definition)
-        unicode_of = {bytes([b]): c for b, c in enumerate(_byte_letters())}
+        unicode_of = {bytes([b]): c for b, c in enumerate(byte_letters())}
         byte_of = {c: b for b, c in unicode_of.items()}
         suffix, ranks = self.whole.model.end_of_word_suffix, {}
         for token, rank in self.whole.get_vocab(with_added_tokens=False).items():
@@ -48,7 +48,7 @@ class WordEndTokenizer:
         return self.merged.encode_ordinary(marked + "\0")
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The letter that stands for each byte in byte-level vocabularies."""
     level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
     low = [level.pre_tokenize_str(chr(b))[0][0] for b in range(0x80)]
