@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabforest.operators.assemble import feature_vectors, features_present
+from tabforest.operators.publish import current_location
 from tabforest.session import checkpoint_root, work_location
 from tabforest.spec import FEATURES
 
@@ -182,8 +183,10 @@ def load_forest(uri: str) -> RandomForestClassificationModel:
 
     Takes a bare forest directory, or a saved pipeline whose last stage is
     the forest (the pipeline's feature assembly is then done by
-    :func:`predict` itself).
+    :func:`predict` itself).  Where publishing was cut off, the earlier forest
+    is loaded.
     """
+    uri = current_location(SparkSession.getActiveSession(), uri)
     try:
         return RandomForestClassificationModel.load(uri)
     except Exception as forest_err:

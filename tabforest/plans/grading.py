@@ -7,7 +7,7 @@ loaded once per session (see :func:`tabforest.operators.forest.stored_forest`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabforest.operators.assemble import assemble_features as pack_features
@@ -198,11 +198,17 @@ def model_roundtrip(spark: SparkSession, root: str, model_id: int = PUBLISHED_MO
     return predict(twice, t.samples, keep=("sample_id", LABEL)).select(*PREDICTION_COLUMNS)
 
 
-def publish_forest(model, uri: str) -> str:
-    """Publish a loaded or fitted forest at ``uri``; an earlier one is kept beside it."""
-    staged = staging_location(uri)
+def publish_forest(model, uri: str, training: dict | None = None) -> str:
+    """Publish a loaded or fitted forest at ``uri``; an earlier one is kept beside it.
+
+    ``training`` says how the forest was fitted, as far as it takes to fit it
+    again; it is kept with the forest, as JSON in its folder ``training``.
+    """
+    spark, staged = SparkSession.getActiveSession(), staging_location(uri)
     model.write().save(staged)
-    put_in_place(SparkSession.getActiveSession(), staged, uri)
+    if training:
+        spark.createDataFrame([Row(**training)]).coalesce(1).write.json(f"{staged}/training")
+    put_in_place(spark, staged, uri)
     return uri
 
 
@@ -221,18 +227,23 @@ def published_summary(spark: SparkSession, uri: str, model_id: int | None) -> Da
 
 def publish_model(spark: SparkSession, root: str, model_id: int = PUBLISHED_MODEL,
                   target: str | None = None) -> DataFrame:
-    """Publish a stored forest at ``target`` and summarise what is now published there.
+    """Publish a stored forest at ``target``, by default its own URI, and summarise what is now published there.
 
     A forest that cannot be loaded fails before anything is written, so the
     earlier published model stays current.
     """
     t = LabTables(spark, root)
-    target = target or default_publish_location(spark)
     model = stored_forest(spark, t.models, t.nodes, model_id)
+    target = target or t.models.where(F.col("model_id") == model_id).first()["uri"]
     publish_forest(model, target)
     return published_summary(spark, target, model_id)
 
 
+def publish_locally(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the stored forest under the session's checkpoint folder."""
+    return publish_model(spark, root, target=default_publish_location(spark))
+
+
 def column_info(spark: SparkSession, root: str) -> DataFrame:
     """Completeness profile of the typed store."""
     return completeness(LabTables(spark, root).samples)
