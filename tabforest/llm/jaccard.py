@@ -19,6 +19,8 @@ from tabforest.session import checkpoint_root
 SHINGLE_WORDS = 5
 # 30 bands of 5 MinHash values miss a pair of similarity 0.8 once in 150,000.
 BANDS, BAND_ROWS = 30, 5
+# At this similarity they miss one pair in ten.
+LEAST_THRESHOLD = 0.6
 HASHES = BANDS * BAND_ROWS
 MULTIPLIERS = np.random.default_rng(20).integers(1, 1 << 31, HASHES).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 # MinHash values compared between two looks at the posterior.
@@ -35,7 +37,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Two documents are linked when the sets of their five-word shingles (lower
     case, punctuation left out) have a Jaccard similarity of at least
-    ``threshold``.  ``links`` counts the other rows a document is linked
+    ``threshold``, which must not be below ``LEAST_THRESHOLD``.  ``links`` counts the other rows a document is linked
     with; ``class_id`` is the smallest id among the documents that links
     connect it with, so equal class ids mark near copies.
 
@@ -50,6 +52,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     their own.  A text of one to four words is a single shingle.  A null id
     stays null; it is ignored for class ids unless its class has no other.
     """
+    if threshold < LEAST_THRESHOLD:
+        raise ValueError(f"pairs of a similarity below {LEAST_THRESHOLD} are not found reliably")
     spark = docs.sparkSession
     checkpoint_root(spark)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),

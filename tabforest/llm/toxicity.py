@@ -37,7 +37,7 @@ def learn_toxicity(labelled: DataFrame, id_column: str = "doc_id", text_column:
     labelled = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                                F.col(label_column).cast("double").alias("label")).where("text is not null and label in (0, 1)")
     share = min(1.0, rows / max(1, labelled.count()))
-    chosen = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000)
+    chosen = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < max(1, int(share * 1_000_000))
     sample = labelled.where(chosen).select("text", "label").dropDuplicates(["text"]).checkpoint()
     toxic, clean = (sample.where(F.col("label") == label) for label in (1, 0))
     n_toxic, n_clean = toxic.count(), clean.count()
@@ -118,14 +118,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose score is below the threshold."""
+    """The rows of ``docs`` whose score is not above the threshold.
+
+    So a model learned without any label, which scores every text 0.5, drops none.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for part in slices(batch, text_column):
-                stays = [shared.value.score(text.as_py()) < threshold for text in part[text_column]]
+                stays = [shared.value.score(text.as_py()) <= threshold for text in part[text_column]]
                 yield batch.slice(at, len(part)).filter(pa.array(stays, pa.bool_()))
                 at += len(part)
 

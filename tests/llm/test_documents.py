@@ -75,6 +75,11 @@ def test_large_groups_meet_in_blocks(spark, monkeypatch, limit, value):
         assert row["links"] == sum(len(own & s) >= 0.8 * len(own | s) for s in sets) - 1
 
 
+def test_thresholds_that_the_bands_cannot_serve(spark):
+    with pytest.raises(ValueError, match="below 0.6"):
+        near_duplicates(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), threshold=0.5)
+
+
 def test_pruning_bound():
     assert fewest_matches(25, 0.8, 1e-4) < 20 and fewest_matches(150, 0.8, 1e-4) > 90
     assert fewest_matches(10, 0.8, 0) == 0

@@ -130,7 +130,8 @@ def test_toxicity_of_odd_rows(spark, odd_docs):
     model = learn_toxicity(odd_docs.withColumn("toxic", F.lit(0)))
     assert score_toxicity(odd_docs, model).where("score between 0 and 1").count() == 12
     assert drop_toxic(odd_docs, model).count() == 12 and drop_toxic(odd_docs, model, 0.0).count() == 0
-    assert learn_toxicity(odd_docs.withColumn("toxic", F.lit(1)).limit(0)).score("a") == 0.5
+    unlabelled = learn_toxicity(odd_docs.withColumn("toxic", F.lit(1)).limit(0))
+    assert unlabelled.score("a") == 0.5 and drop_toxic(odd_docs, unlabelled).count() == 12
     assert ToxicityModel({}).score("word") == 0.5
 
 
