@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabforest.session import DEFAULT_BROADCAST_ROWS, checkpoint_root
+
 #: About so many bytes of texts are shuffled in memory at once.
 BUCKET_BYTES = 1 << 26
 _OWN = ("shard", "bucket", "place")
@@ -78,9 +80,13 @@ def fisher_yates(values: np.ndarray, rng: np.random.Generator) -> np.ndarray:
 
 def read_shards(spark: SparkSession, location: str) -> DataFrame:
     """The rows that ``write_shards`` wrote, with ``slot``, their number in their shard, from 0 without gaps."""
+    checkpoint_root(spark)
     rows = spark.read.parquet(location)
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     firsts = (rows.groupBy("shard", "bucket").agg(F.count("*").alias("n_"))
-              .select("shard", "bucket", F.coalesce(F.sum("n_").over(before), F.lit(0)).alias("first_")))
+              .select("shard", "bucket", F.coalesce(F.sum("n_").over(before), F.lit(0)).alias("first_")).checkpoint())
+    # one row for each bucket; joined without moving the texts while they are few
+    if firsts.count() <= DEFAULT_BROADCAST_ROWS:
+        firsts = F.broadcast(firsts)
     return (rows.join(firsts, ["shard", "bucket"]).withColumn("slot", F.col("first_") + F.col("place"))
             .drop("bucket", "place", "first_"))
