@@ -129,13 +129,13 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, seed: int = 4
 def _with_ranks(scored: DataFrame, eligible: F.Column, percent: int) -> DataFrame:
     """``rank`` for ``percent`` of the eligible rows, by score and id.
 
-    All rows are sorted over many tasks and written to the checkpoint folder;
-    a rank is a row's place in its part after the parts before it.
+    The rows are written to the checkpoint folder, sorted over many tasks and
+    written again; a rank is a row's place in its part after the parts before it.
     """
     spark = scored.sparkSession
     checkpoint_root(spark)
     # the row number only splits rows with equal ids and scores over tasks
-    ordered = (scored.withColumns({"eligible_": eligible, "row_": F.monotonically_increasing_id()})
+    ordered = (scored.withColumns({"eligible_": eligible, "row_": F.monotonically_increasing_id()}).checkpoint()
                .orderBy(F.desc("eligible_"), F.desc("score"), F.asc_nulls_last("doc_id"), "row_").drop("row_")
                .withColumns({"part_": F.spark_partition_id(), "place_": F.monotonically_increasing_id()}).checkpoint())
     parts = ordered.groupBy("part_").agg(F.count("*").alias("n"), F.count_if("eligible_").alias("chosen")).collect()
