@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabforest.functions.cells import split_fields, strip_one_cr
-from tabforest.session import DEFAULT_BROADCAST_ROWS, spread
+from tabforest.session import DEFAULT_BROADCAST_ROWS, checkpoint_root, spread
 from tabforest.spec import DEFAULT_SPEC, TableSpec
 
 CSV_SUFFIX = ".csv"
@@ -92,6 +92,11 @@ def data_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
         lines = lines.join(F.broadcast(files) if small else files, "file_id")
     first = (lines.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
              .withColumn("_first_line", F.lit(True)))
+    if files is None:
+        # One short row for each file: counted, so that the text is moved only when they are very many.
+        checkpoint_root(lines.sparkSession)
+        first = first.checkpoint()
+        small = first.count() <= DEFAULT_BROADCAST_ROWS
     # One row per chosen file at most, so the file count bounds it too.
     return (lines.join(F.broadcast(first) if small else first, ["file_id", "line_no"], "left")
             .filter(F.col("_first_line").isNull())
@@ -100,7 +105,6 @@ def data_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
             .filter(F.col("text") != F.lit("")))
 
 
-
 def with_fields(data: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> DataFrame:
     """Add ``fields`` (the text split at every delimiter) and ``n_fields``."""
     fields = split_fields(F.col("text"), spec.delimiter)

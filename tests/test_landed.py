@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tabforest.sources.landed import (
     NoInputFiles,
     UnknownObject,
+    data_lines,
     latest_delivery,
     read_delimited,
     read_object_uri,
@@ -23,6 +24,13 @@ def _rows(df):
                   for r in df.collect())
 
 
+def test_first_lines_are_dropped_without_moving_the_text(spark):
+    lines = make_lines(spark, {1: ["h", "a", "b"], 2: ["h"], 3: ["h", "c"]})
+    found = data_lines(lines)
+    assert sorted(row["text"] for row in found.collect()) == ["a", "b", "c"]
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_first_line_dropped_whatever_it_holds(spark):
     lines = make_lines(spark, {
         1: [ODD_HEADER + "\r", ROW + "\r", ROW + "\r"],   # CRLF file with odd header
