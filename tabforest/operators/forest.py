@@ -21,7 +21,7 @@ from itertools import count
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabforest.operators.assemble import feature_vectors, features_present
@@ -144,14 +144,10 @@ def split_importances(nodes: DataFrame, features: tuple[str, ...] = FEATURES) ->
                     .alias("importance")))
 
 
-def write_forest(models: DataFrame, nodes: DataFrame, model_id: int, uri: str) -> str:
-    """Write one stored forest at ``uri`` as a standard MLlib model directory.
-
-    Fails, writing nothing, when the forest cannot be loaded (missing trees or
-    dangling children).  An existing directory at ``uri`` is replaced.
-    """
-    summary = forest_loadability(models.filter(F.col("model_id") == F.lit(model_id)),
-                            nodes.filter(F.col("model_id") == F.lit(model_id))).collect()
+def require_loadable(models: DataFrame, nodes: DataFrame, model_id: int) -> Row:
+    """The forest's :func:`forest_loadability`; fails when it cannot be loaded."""
+    own = F.col("model_id") == F.lit(model_id)
+    summary = forest_loadability(models.filter(own), nodes.filter(own)).collect()
     if not summary:
         raise ForestUnavailable(f"no saved forest has model_id {model_id}")
     info = summary[0]
@@ -159,6 +155,16 @@ def write_forest(models: DataFrame, nodes: DataFrame, model_id: int, uri: str) -
         raise ForestUnavailable(
             f"forest {model_id} cannot be loaded: {info['num_trees']} trees present, "
             f"{info['total_nodes']} nodes")
+    return info
+
+
+def write_forest(models: DataFrame, nodes: DataFrame, model_id: int, uri: str) -> str:
+    """Write one stored forest at ``uri`` as a standard MLlib model directory.
+
+    Fails, writing nothing, when the forest cannot be loaded (missing trees or
+    dangling children).  An existing directory at ``uri`` is replaced.
+    """
+    require_loadable(models, nodes, model_id)
     meta = models.filter(F.col("model_id") == F.lit(model_id)).select("metadata", "impurity")
     meta.select("metadata").coalesce(1).write.mode("overwrite").text(f"{uri}/metadata")
     info = meta.first()

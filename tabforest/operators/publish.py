@@ -53,6 +53,12 @@ def current_location(spark: SparkSession, uri: str) -> str:
     return max(kept, key=lambda path: int(path.getName()[len(begin):])).toString() if kept else uri
 
 
+def names_in(spark: SparkSession, uri: str) -> list[str]:
+    """The names of the files and folders in a folder; none if it does not exist."""
+    fs, folder = _located(spark, uri)
+    return [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+
+
 def _located(spark: SparkSession, uri: str) -> tuple:
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri.rstrip("/"))
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path

@@ -220,6 +220,12 @@ LOAD_TYPED_SAMPLES_SQL = ("WITH" + CLASSIFIED_LINES_SQL +
                           "\nFROM classified c JOIN lab_files f ON c.file_id = f.file_id"
                           "\nWHERE c.reason IS NULL AND ends_with(f.path, '.csv')")
 
+# Deliveries of one path are versions of a file; the latest is current.
+CURRENT_SAMPLES_SQL = f"""
+SELECT path, s.* FROM ({LOAD_TYPED_SAMPLES_SQL}) s JOIN (
+    SELECT file_id, path FROM lab_files
+    QUALIFY row_number() OVER (PARTITION BY path ORDER BY arrived_at DESC, file_id DESC) = 1) USING (file_id)"""
+
 
 def _profile_sql(source: str) -> str:
     """Exact profile of the typed columns of ``source``, one row per column."""

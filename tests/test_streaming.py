@@ -8,7 +8,9 @@ from tabforest.operators.coerce import coerce_numeric
 from tabforest.operators.forest import load_forest, predict, write_forest
 from tabforest.sources.landed import data_lines, with_fields
 from tabforest.spec import COLUMNS, FEATURES
+from tabforest.streaming import commits
 from tabforest.streaming.landed import (
+    current_samples,
     file_arrivals,
     load_file_stream,
     loaded_samples,
@@ -117,3 +119,33 @@ def test_lines_that_land_later_are_waited_for(spark, scratch):
     run()
     assert {r["file_id"]: r["n_rows"] for r in scored_files(spark, out).collect()} == {1: 3, 2: 1, 3: None}
     assert [*map(tuple, rejected_files(spark, out, files, lines).collect())] == [(3, "s3a://b/bad.csv", 3, "1;2", "field_count")]
+
+
+def test_a_later_delivery_replaces_the_rows_of_an_earlier_one(spark, scratch):
+    # two versions of one path arrive in the wrong order, and a newer one of another path has no valid line
+    files = make_files(spark, [(1, "s3a://b/a.csv", "test", T0.replace(day=5)), (2, "s3a://b/a.csv", None, T0.replace(day=1)),
+                               (3, "s3a://b/b.csv", "test", T0.replace(day=1)), (4, "s3a://b/b.csv", "test", T0.replace(day=1)),
+                               (5, "s3a://b/A.csv", "test", T0.replace(day=1))])
+    lines = make_lines(spark, {1: ["h", GOOD, GOOD], 2: ["h", HIGH], 3: ["h", GOOD], 4: ["h", "1;2"], 5: ["h", HIGH]})
+    inbox, out, ckpt = f"{scratch}/inbox", f"{scratch}/out", f"{scratch}/ckpt"
+    for ids, expected in [([1, 3], {1: 2, 3: 1}), ([2, 4], {1: 2}), ([5], {1: 2, 5: 1})]:
+        _land(files, inbox, ids)
+        load_file_stream(file_arrivals(spark, inbox, 1), lines, out, ckpt)
+        found = current_samples(spark, out)
+        assert {r["file_id"]: r["count"] for r in found.groupBy("file_id").count().collect()} == expected
+    assert found.columns == ["path", "file_id", "line_no", "kind", "arrived_at", *COLUMNS]
+
+
+def test_readers_open_few_commit_records(spark, scratch, monkeypatch):
+    monkeypatch.setattr(commits, "SNAPSHOT_EVERY", 4)
+    old = f"{scratch}/{commits.COMMITS}"   # records from before there were snapshots
+    for batch in range(13):
+        rows = spark.createDataFrame([(batch,)], "n int").coalesce(1)
+        commits.write_attempt({"rows": rows}, scratch, batch)
+        if batch in (3, 8):   # a batch that ran again after a restart
+            commits.write_attempt({"rows": rows}, scratch, batch)
+        if batch == 1:
+            spark.read.parquet(f"{old}/0").coalesce(1).write.mode("append").parquet(old)
+    assert sorted(r["n"] for r in commits.read_committed(spark, scratch, "rows").collect()) == [*range(13)]
+    opened = spark.read.parquet(*commits.log_paths(spark, scratch)).inputFiles()
+    assert len(opened) <= 1 + commits.SNAPSHOT_EVERY
