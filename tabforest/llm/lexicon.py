@@ -6,6 +6,7 @@ Scoring tasks load this module alone, without the libraries that learning needs.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
@@ -16,9 +17,8 @@ WORD = re.compile(r"\w+")
 STEM_LETTERS = range(4, 8)
 # Shorter words are only matched exactly, as too many words are one edit away.
 MISSPELT_LETTERS = 5
-# Characters on either side of a hit that are searched for quotation marks.
-CONTEXT = 40
-OPENING, CLOSING = "\"“„«‘", "\"”“»’"
+# Quotations lie within one line; how long they are does not matter.
+QUOTATION = re.compile('"[^"\\n]*"|“[^“”\\n]*”|„[^„“”\\n]*[“”]|«[^«»\\n]*»|‘[^‘’\\n]*’')
 FEATURES = ("exact", "misspelt", "quoted", "different")
 # Words without a hit that a task remembers.
 REMEMBERED = 50_000
@@ -129,19 +129,21 @@ class ToxicityModel:
         return found
 
     def features(self, text: str | None) -> list[float]:
-        """Lexicon weight of exact, misspelt and quoted hits, and the number of different terms."""
+        """Lexicon weight of exact, misspelt and quoted hits, and the number of different terms hit exactly."""
         hits = self.hits(text)
         if not hits:
             return [0.0] * len(FEATURES)
         lowered, use = text.lower(), {}
+        quotations = [match.span() for match in QUOTATION.finditer(lowered)]
         for match in WORD.finditer(lowered):
             if (word := match[0]) in hits and use.get(word, "quoted") == "quoted":
-                quoted = _quoted(lowered, match.start(), match.end())
+                before = bisect(quotations, match.span())
+                quoted = before > 0 and match.end() < quotations[before - 1][1]
                 use[word] = "quoted" if quoted else "misspelt" if hits[word][1] else "exact"
         sums = Counter()
         for word, kind in use.items():
             sums[kind] += self.lexicon[hits[word][0]]
-        sums["different"] = len({hits[word][0] for word, kind in use.items() if kind != "quoted"})
+        sums["different"] = len({hits[word][0] for word, kind in use.items() if kind == "exact"})
         return [log(1 + sums[name]) for name in FEATURES]
 
     def score(self, text: str | None) -> float:
@@ -149,14 +151,6 @@ class ToxicityModel:
         return 1 / (1 + exp(-max(-500.0, min(500.0, total))))
 
 
-def _quoted(text: str, start: int, end: int) -> bool:
-    """Whether a quotation opens shortly before the hit and closes shortly after it."""
-    before, after = text[max(0, start - CONTEXT):start], text[end:end + CONTEXT]
-    opened = max(before.rfind(mark) for mark in OPENING)
-    return opened >= 0 and any(mark in after for mark in CLOSING) and not any(
-        mark in before[opened + 1:] for mark in CLOSING)
-
-
 def terms_of_text(text: str) -> set[str]:
     """The words of a text that may enter a lexicon, and their beginnings marked with ``*``."""
     words = {w for w in WORD.findall(text.lower()) if len(w) > 2 and not w.isdigit()}

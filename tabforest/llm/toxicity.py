@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator
-from math import log
+from collections.abc import Callable, Iterator, Sequence
+from math import inf, log
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import DenseMatrix
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabforest.llm.lexicon import ToxicityModel, terms_of_text
+from tabforest.llm.lexicon import FEATURES, ToxicityModel, terms_of_text
 from tabforest.llm.text import slices
 from tabforest.session import checkpoint_root
 
 # Toxic texts that a term of the lexicon stands in, however many are labelled: rare languages have few.
 LEAST_TEXTS = 3
+# Parts of the labelled texts; each is rated by a lexicon from the others before the features are weighed.
+FOLDS = 4
+# Few labelled texts hold misspelt terms, so these weigh at least this much whatever is learned.
+MISSPELT_WEIGHT = 2.0
 
 
 def learn_toxicity(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -29,7 +34,9 @@ def learn_toxicity(labelled: DataFrame, id_column: str = "doc_id", text_column:
     words, that mark toxic texts make up the lexicon: all that stand in at
     least ``LEAST_TEXTS`` toxic texts and are ten times as frequent there as
     in clean ones.  Words one edit away from it that clean texts use are
-    taken for ordinary words.  A logistic regression weighs the features.
+    taken for ordinary words.  A logistic regression weighs the features, as
+    they are found by lexicons made without the text in question: on its own
+    texts a lexicon looks surer than it is on others.
     Rows with a null text or label are left out; without rows of both labels
     the model gives every text the share of toxic rows.
     """
@@ -38,25 +45,48 @@ def learn_toxicity(labelled: DataFrame, id_column: str = "doc_id", text_column:
                                F.col(label_column).cast("double").alias("label")).where("text is not null and label in (0, 1)")
     share = min(1.0, rows / max(1, labelled.count()))
     chosen = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < max(1, int(share * 1_000_000))
-    sample = labelled.where(chosen).select("text", "label").dropDuplicates(["text"]).checkpoint()
+    fold = (F.pmod(F.xxhash64("text"), F.lit(FOLDS)) + 1).alias("fold")
+    sample = labelled.where(chosen).select("text", "label", fold).dropDuplicates(["text"]).checkpoint()
     toxic, clean = (sample.where(F.col("label") == label) for label in (1, 0))
-    n_toxic, n_clean = toxic.count(), clean.count()
-    if not n_toxic or not n_clean:
-        return ToxicityModel({}, base=log((n_toxic + 0.5) / (n_clean + 0.5)))
-
-    candidates = dict(_counted(toxic, terms_of_text).where(F.col("n") >= LEAST_TEXTS).toLocalIterator())
-    in_clean = dict(map(tuple, _counted(clean, lambda text: terms_of_text(text) & candidates.keys()).collect()))
+    n_toxic, n_clean = (_by_fold(texts.groupBy().agg(*_sums(F.lit(1))).first()) for texts in (toxic, clean))
+    if not n_toxic[0] or not n_clean[0]:
+        return ToxicityModel({}, base=log((n_toxic[0] + 0.5) / (n_clean[0] + 0.5)))
+
+    candidates = {row[0]: _by_fold(row[1:]) for row in _counted(toxic, terms_of_text).where(F.col("n") >= LEAST_TEXTS).toLocalIterator()}
+    in_clean = {row[0]: _by_fold(row[1:]) for row in _counted(clean, lambda text: terms_of_text(text) & candidates.keys()).collect()}
+    models = []
+    for out in range(FOLDS + 1):  # the first is made from all texts
+        lexicon = _lexicon({term: n[out] for term, n in candidates.items()}, {term: n[out] for term, n in in_clean.items()},
+                           n_toxic[out], n_clean[out])
+        model = ToxicityModel(lexicon)
+        misspelt = _counted(clean.where(F.col("fold") != out), lambda text, model=model: {w for w, hit in model.hits(text).items() if hit[1]})
+        models.append(ToxicityModel(lexicon, frozenset(row["term"] for row in misspelt.collect())))
+    rated = sample.mapInArrow(_rated(models), "features array<double>, label double").checkpoint()
+    # No kind of hit may speak for a text.  The number of terms may, as many weak ones mean less than a strong one.
+    bounds = DenseMatrix(1, len(FEATURES), [-inf if name == "different" else 0.0 for name in FEATURES])
+    fitted = LogisticRegression(regParam=1e-4, maxIter=50, lowerBoundsOnCoefficients=bounds).fit(rated.select(array_to_vector("features").alias("features"), "label"))
+    weights = dict(zip(FEATURES, map(float, fitted.coefficients), strict=True))
+    weights["misspelt"] = max(weights["misspelt"], MISSPELT_WEIGHT)
+    return ToxicityModel(models[0].lexicon, models[0].ordinary, tuple(weights.values()), float(fitted.intercept))
+
+
+def _sums(n: Column) -> list[Column]:
+    """The sum over all texts, and over those of each fold."""
+    return [F.sum(n).alias("n"), *(F.sum(F.when(F.col("fold") == k, n)).alias(f"n{k}") for k in range(1, FOLDS + 1))]
+
+
+def _by_fold(sums: Sequence[int | None]) -> list[int]:
+    """Of such sums, that over all texts, and those over the texts outside each fold."""
+    return [(sums[0] or 0) - (n or 0) for n in (0, *sums[1:])]
+
+
+def _lexicon(in_toxic: dict[str, int], in_clean: dict[str, int], n_toxic: int, n_clean: int) -> dict[str, float]:
+    """The terms that mark toxic texts, with the logarithm of their odds, from the number of texts they stand in."""
     odds = {term: log((n + 0.5) / (n_toxic + 1)) - log((in_clean.get(term, 0) + 0.5) / (n_clean + 1))
-            for term, n in candidates.items()}
+            for term, n in in_toxic.items() if n >= LEAST_TEXTS}
     telling = sorted((t for t in odds if odds[t] > log(10)),
-                     key=lambda t: (-round(candidates[t] * odds[t], 6), t.endswith("*"), -len(t), t))
-    model = ToxicityModel({term: odds[term] for term in _apart(telling)})
-
-    misspelt = dict(map(tuple, _counted(clean, lambda text: {w for w, hit in model.hits(text).items() if hit[1]}).collect()))
-    model = ToxicityModel(model.lexicon, frozenset(misspelt))
-    rated = sample.mapInArrow(_rated(model), "features array<double>, label double").checkpoint()
-    fitted = LogisticRegression(regParam=1e-4, maxIter=50).fit(rated.select(array_to_vector("features").alias("features"), "label"))
-    return ToxicityModel(model.lexicon, model.ordinary, tuple(map(float, fitted.coefficients)), float(fitted.intercept))
+                     key=lambda t: (-round(in_toxic[t] * odds[t], 6), t.endswith("*"), -len(t), t))
+    return {term: odds[term] for term in _apart(telling)}
 
 
 def _apart(telling: list[str]) -> list[str]:
@@ -81,20 +111,23 @@ def _apart(telling: list[str]) -> list[str]:
 
 
 def _counted(texts: DataFrame, terms_of: Callable[[str], set[str]]) -> DataFrame:
-    """In how many texts each term occurs."""
+    """In how many texts each term occurs: in all, and in each fold."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter()
         for batch in batches:
-            for text in batch["text"]:
-                counts.update(terms_of(text.as_py()))
-        yield pa.record_batch({"term": pa.array(counts.keys(), pa.string()), "n": pa.array(counts.values(), pa.int64())})
-    return texts.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
+            for text, fold in zip(batch["text"], batch["fold"].to_pylist(), strict=True):
+                counts.update((term, fold) for term in terms_of(text.as_py()))
+        terms, folds = zip(*counts, strict=True) if counts else ((), ())
+        yield pa.record_batch({"term": pa.array(terms, pa.string()), "fold": pa.array(folds, pa.int64()),
+                               "n": pa.array(counts.values(), pa.int64())})
+    return texts.select("text", "fold").mapInArrow(count, "term string, fold long, n long").groupBy("term").agg(*_sums(F.col("n")))
 
 
-def _rated(model: ToxicityModel) -> Callable:
+def _rated(models: list[ToxicityModel]) -> Callable:
+    """Features of each text by the model that was made without its fold."""
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.features(text.as_py()) for text in batch["text"]]
+            found = [models[fold].features(text.as_py()) for text, fold in zip(batch["text"], batch["fold"].to_pylist(), strict=True)]
             yield pa.record_batch({"features": pa.array(found, pa.list_(pa.float64())), "label": batch["label"]})
     return rate
 

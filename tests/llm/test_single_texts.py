@@ -106,6 +106,8 @@ def test_toxic_words_are_learned_and_caught_misspelt(spark):
     assert model.score("you blarpisch quimfoxx") > model.score("") and model.score(None) == model.score("")
     quoted = model.features("the word \"zorgle\" is rude")
     assert quoted[2] > 0 and quoted[0] == 0
+    far = model.features('say "' + "ba " * 40 + "zorgle" + " ke" * 40 + '" aloud')
+    assert far[2] > 0 and far[0] == 0 and model.features('"a" zorgle "b"')[0] > 0
 
 
 def test_inflected_toxic_words_are_caught_misspelt(spark):
