@@ -8,7 +8,7 @@ from tabforest.operators.coerce import coerce_numeric
 from tabforest.operators.forest import load_forest, predict, write_forest
 from tabforest.sources.landed import data_lines, with_fields
 from tabforest.spec import COLUMNS, FEATURES
-from tabforest.streaming import commits
+from tabforest.streaming import commits, landed
 from tabforest.streaming.landed import (
     current_samples,
     file_arrivals,
@@ -149,3 +149,16 @@ def test_readers_open_few_commit_records(spark, scratch, monkeypatch):
     assert sorted(r["n"] for r in commits.read_committed(spark, scratch, "rows").collect()) == [*range(13)]
     opened = spark.read.parquet(*commits.log_paths(spark, scratch)).inputFiles()
     assert len(opened) <= 1 + commits.SNAPSHOT_EVERY
+
+
+@pytest.mark.parametrize("listed", [0, 1000])
+def test_batches_of_few_and_many_files_read_the_same_lines(spark, monkeypatch, listed):
+    monkeypatch.setattr(landed, "LISTED_FILES", listed)
+    files, lines = make_files(spark, FILES), make_lines(spark, LINES)
+    tables, held = landed.load_batch(files.where("file_id in (1, 3, 5)"), lines)
+    assert sorted(map(tuple, tables["samples"].select("file_id", "line_no").collect())) == [(1, 2), (1, 3), (1, 4), (3, 2)]
+    assert [tuple(r) for r in tables["quarantine"].collect()] == [(3, 3, "1;2", "field_count")]
+    # of valid lines no text is held between the writes
+    assert "fields" not in held[0].columns and held[0].where("reason is null and text is not null").isEmpty()
+    with pytest.raises(landed.LinesMissing, match="of 1 files, the first is 2"):
+        landed.load_batch(files.where("file_id < 4"), lines.where("file_id <> 2"))
