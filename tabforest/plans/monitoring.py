@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from tabforest.operators.drift import distribution_distances
 from tabforest.operators.forest import predicted_grades, stored_forest
-from tabforest.operators.sampling import oversample
 from tabforest.operators.training import ForestParams, fit_forest
 from tabforest.plans.grading import PUBLISHED_MODEL
 from tabforest.plans.scoring import _SCORED_LANDED, typed_files
 from tabforest.plans.tables import LabTables
-from tabforest.plans.training import RESAMPLE_FRACTION, SEED, store_training_rows
+from tabforest.plans.training import resampled, store_training_rows
 from tabforest.session import checkpoint_root
 from tabforest.sources.landed import select_input_files
 from tabforest.spec import COLUMNS, FEATURES, LABEL
@@ -80,7 +79,8 @@ def retrain_backtest_job(spark: SparkSession, root: str, model_id: int = PUBLISH
         n_train = sum(n for earlier, n in trained.items() if earlier < month)
         if n_train:
             rows = train.where(F.col("month") < F.lit(month)).select(*COLUMNS)
-            model = fit_forest(oversample(rows, RESAMPLE_FRACTION, SEED), params)
+            with resampled(rows) as training:
+                model = fit_forest(training, params)
             again = right(model, valid.where(F.col("month") == F.lit(month)))
             found.append((month, n_train, scored[month], published[month], again[month]))
     return spark.createDataFrame(found, "month date, n_train bigint, n_scored bigint, published_accuracy double, "
