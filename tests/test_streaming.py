@@ -162,3 +162,18 @@ def test_batches_of_few_and_many_files_read_the_same_lines(spark, monkeypatch, l
     assert "fields" not in held[0].columns and held[0].where("reason is null and text is not null").isEmpty()
     with pytest.raises(landed.LinesMissing, match="of 1 files, the first is 2"):
         landed.load_batch(files.where("file_id < 4"), lines.where("file_id <> 2"))
+
+
+def test_a_batch_reads_the_table_of_lines_once(spark):
+    files, stored = make_files(spark, FILES), make_lines(spark, LINES)
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(file_id):
+        reads.add(1)
+        return file_id
+    lines = stored.withColumn("file_id", F.udf(read, "long").asNondeterministic()("file_id"))
+    tables, held = landed.load_batch(files.where("file_id in (1, 3)"), lines)
+    assert [tables[name].count() for name in ("samples", "quarantine")] == [4, 1]
+    assert reads.value == stored.count()
+    for kept in held:
+        kept.unpersist()
