@@ -1,5 +1,7 @@
 """Streams: restarts neither drop nor repeat a file, and equal the batch result."""
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -177,3 +179,17 @@ def test_a_batch_reads_the_table_of_lines_once(spark):
     assert reads.value == stored.count()
     for kept in held:
         kept.unpersist()
+
+
+def test_failing_lines_are_looked_up_without_moving_all_lines(spark, scratch):
+    found = spark.createDataFrame([(3, "rejected", 3, "field_count"), (1, "scored", None, None)],
+                                  "file_id bigint, status string, first_bad_line int, first_bad_reason string")
+    commits.write_attempt({"files": found}, scratch, 0)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rejected = rejected_files(spark, scratch, make_files(spark, FILES), make_lines(spark, LINES))
+        assert re.search(r"BroadcastHashJoin \[file_id#\w+, line_no", rejected._jdf.queryExecution().toString())
+        assert [*map(tuple, rejected.collect())] == [(3, "s3a://b/bad.csv", 3, "1;2", "field_count")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
